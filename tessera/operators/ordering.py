@@ -45,21 +45,25 @@ def quantile_bucket(df: DataFrame, col: str, n_buckets: int = 256,
 
 
 def global_positions(df: DataFrame, order_by: Sequence[ColumnLike], bucket: Column,
-                     name: str = "pos") -> DataFrame:
+                     name: str = "pos", total: str | None = None) -> DataFrame:
     """Add ``name``: the 0-based position of each row in ``order_by`` order.
 
     ``bucket`` must never decrease along ``order_by``.  Ties in ``order_by``
-    are numbered in an arbitrary order, so callers pass a total order.
+    are numbered in an arbitrary order, so callers pass a total order.  With
+    ``total`` set, that column carries the row count of ``df``.
     """
     b = df.withColumn("_bucket", bucket)
     sizes = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
     running = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"))
+    whole = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = sizes.select("_bucket", F.coalesce(F.sum("_n").over(running), F.lit(0)).alias("_offset"),
+                           F.sum("_n").over(whole).alias("_total"))
     within = Window.partitionBy("_bucket").orderBy(*[_col(c) for c in order_by])
     numbered = b.withColumn("_rn", F.row_number().over(within))
     return (numbered.join(F.broadcast(offsets), "_bucket")
             .withColumn(name, (F.col("_offset") + F.col("_rn") - 1).cast("bigint"))
-            .drop("_bucket", "_rn", "_offset"))
+            .withColumn(total or "_total", F.col("_total").cast("bigint"))
+            .drop("_bucket", "_rn", "_offset", *([] if total else ["_total"])))
 
 
 def dense_ids(df: DataFrame, col: str, order_by: str, start: int = 1,
