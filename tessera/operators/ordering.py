@@ -66,17 +66,20 @@ def global_positions(df: DataFrame, order_by: Sequence[ColumnLike], bucket: Colu
             .drop("_bucket", "_rn", "_offset", *([] if total else ["_total"])))
 
 
-def dense_ids(df: DataFrame, col: str, order_by: str, start: int = 1,
+def dense_ids(df: DataFrame, col: str, order_by: str | Sequence[str], start: int = 1,
               id_col: str | None = None, n_buckets: int = 256) -> DataFrame:
     """Number the distinct values of ``col`` by first appearance.
 
     Returns ``(col, id_col)`` with ids ``start, start+1, ...`` in the order of
-    each value's smallest ``order_by``.  Join it back to label rows.
+    each value's smallest ``order_by`` (one column, or several compared in
+    turn; the first must be numeric).  Join it back to label rows.
     """
     id_col = id_col or f"{col}_id"
-    firsts = df.groupBy(col).agg(F.min(order_by).alias("_first"))
-    bucket = quantile_bucket(firsts, "_first", n_buckets)
-    ranked = global_positions(firsts, [F.col("_first"), F.col(col)], bucket, "_pos")
+    keys = [order_by] if isinstance(order_by, str) else list(order_by)
+    firsts = (df.groupBy(col).agg(F.min(F.struct(*[F.col(k) for k in keys])).alias("_first"))
+              .select(col, *[F.col(f"_first.{k}").alias(f"_f{i}") for i, k in enumerate(keys)]))
+    bucket = quantile_bucket(firsts, "_f0", n_buckets)
+    ranked = global_positions(firsts, [F.col(f"_f{i}") for i in range(len(keys))] + [F.col(col)], bucket, "_pos")
     return ranked.select(col, (F.col("_pos") + start).cast("bigint").alias(id_col))
 
 
