@@ -6,4 +6,12 @@ classification, and small dense models.  Every job is a lazy Spark plan;
 models are tables.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package that run inside Spark tasks (pandas UDFs) are
+# pickled with their code, so executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["session"]

@@ -192,3 +192,134 @@ def slope_one(train: DataFrame, test: DataFrame) -> DataFrame:
     known = F.col("mu_u").isNotNull() & F.col("_known_i").isNotNull()
     est = F.when(~known, F.lit(mu)).otherwise(F.col("mu_u") + F.coalesce("_dev", F.lit(0.0)))
     return _finish(out, est, ~known)
+
+
+# ---------------------------------------------------------- factorizations
+
+def _single(train: DataFrame) -> DataFrame:
+    return train.withColumn("model", F.lit(0))
+
+
+def svd(train: DataFrame, test: DataFrame, rank: int = 100, epochs: int = 20, lr: float = 0.005,
+        reg: float = 0.02, blocks: int = 4) -> DataFrame:
+    """Biased factorization ``mu + b_u + b_i + p_u . q_i`` by stratified SGD."""
+    from tessera.operators.factorization import SgdConfig, fit_sgd
+    model = fit_sgd(_single(train), {0: SgdConfig(lr, reg, epochs)}, rank, blocks)
+    return model.predict(test.withColumn("model", F.lit(0))).select(*OUT)
+
+
+def svdpp(train: DataFrame, test: DataFrame, rank: int = 20, epochs: int = 20, lr: float = 0.007,
+          reg: float = 0.02, blocks: int = 4) -> DataFrame:
+    """SVD++: the user vector adds |N(u)|^-1/2 times the sum of y_j over rated films."""
+    from tessera.operators.factorization import SgdConfig, fit_sgd
+    model = fit_sgd(_single(train), {0: SgdConfig(lr, reg, epochs)}, rank, blocks, implicit=True)
+    return model.predict(test.withColumn("model", F.lit(0))).select(*OUT)
+
+
+def nmf(train: DataFrame, test: DataFrame, rank: int = 15, reg: float = 0.06, epochs: int = 50) -> DataFrame:
+    """Non-negative ``p_u . q_i``; unknown ids fall back to the train mean."""
+    from tessera.operators.factorization import fit_nmf
+    mu = global_mean(train)
+    uids, iids, als = fit_nmf(train, rank, reg, epochs)
+    pairs = test.join(uids, USER, "left").join(iids, ITEM, "left")
+    known = pairs.filter(F.col("_u").isNotNull() & F.col("_i").isNotNull())
+    scored = als.transform(known).select(USER, ITEM, F.col("prediction").alias("_p"))
+    out = test.join(scored, [USER, ITEM], "left").join(uids, USER, "left").join(iids, ITEM, "left")
+    impossible = F.col("_u").isNull() | F.col("_i").isNull()
+    est = F.when(impossible | F.isnan("_p"), F.lit(mu)).otherwise(F.col("_p"))
+    return _finish(out, est, impossible)
+
+
+def nmf_factors(train: DataFrame, rank: int = 15, reg: float = 0.06, epochs: int = 50) -> DataFrame:
+    """User and film factor rows of the non-negative fit (for checking signs)."""
+    from tessera.operators.factorization import fit_nmf
+    _, _, als = fit_nmf(train, rank, reg, epochs)
+    return als.userFactors.select(F.lit("u").alias("kind"), "id", "features").unionByName(
+        als.itemFactors.select(F.lit("i").alias("kind"), "id", "features"))
+
+
+# ------------------------------------------------------------ co-clustering
+
+def co_clustering(train: DataFrame, test: DataFrame, n_user_clusters: int = 3, n_item_clusters: int = 3,
+                  epochs: int = 20, seed: int = 0) -> DataFrame:
+    """Co-clustering predictor (George and Merugu 2005).
+
+    Users and films start in seeded hash clusters.  Each round the cluster,
+    co-cluster, user and film means are aggregated (a handful of numbers
+    per cluster, read on the driver), then every user and every film moves
+    to the cluster with the least squared error over its ratings; the
+    candidates are an explode of the few clusters, reduced with ``min_by``.
+    """
+    ku, ki = n_user_clusters, n_item_clusters
+    r = cut_lineage(train.select(USER, ITEM, RATING))
+    mu = global_mean(r)
+    um = cut_lineage(r.groupBy(USER).agg(F.avg(RATING).alias("mu_u")))
+    im = cut_lineage(r.groupBy(ITEM).agg(F.avg(RATING).alias("mu_i")))
+    uc = um.select(USER, F.pmod(F.xxhash64(F.lit(seed), F.lit("u"), USER), F.lit(ku)).cast("int").alias("cu"))
+    ic = im.select(ITEM, F.pmod(F.xxhash64(F.lit(seed), F.lit("i"), ITEM), F.lit(ki)).cast("int").alias("ci"))
+    uc, ic = cut_lineage(uc), cut_lineage(ic)
+
+    def means(uc, ic):
+        j = r.join(uc, USER).join(ic, ITEM)
+        rows = j.groupBy("cu", "ci").agg(F.sum(RATING).alias("s"), F.count(F.lit(1)).alias("n")).collect()
+        s_uc, n_uc, s_ic, n_ic, co = {}, {}, {}, {}, {}
+        for row in rows:
+            s_uc[row["cu"]] = s_uc.get(row["cu"], 0.0) + row["s"]
+            n_uc[row["cu"]] = n_uc.get(row["cu"], 0) + row["n"]
+            s_ic[row["ci"]] = s_ic.get(row["ci"], 0.0) + row["s"]
+            n_ic[row["ci"]] = n_ic.get(row["ci"], 0) + row["n"]
+            co[(row["cu"], row["ci"])] = row["s"] / row["n"]
+        avg_u = {c: (s_uc[c] / n_uc[c]) if n_uc.get(c) else mu for c in range(ku)}
+        avg_i = {c: (s_ic[c] / n_ic[c]) if n_ic.get(c) else mu for c in range(ki)}
+        avg_co = {(a, b): co.get((a, b), mu) for a in range(ku) for b in range(ki)}
+        return avg_u, avg_i, avg_co
+
+    def lookup(table: dict, *cols: Column) -> Column:
+        expr = None
+        for k, v in table.items():
+            keys = k if isinstance(k, tuple) else (k,)
+            cond = None
+            for c, kv in zip(cols, keys):
+                cond = (c == kv) if cond is None else cond & (c == kv)
+            expr = F.when(cond, F.lit(float(v))) if expr is None else expr.when(cond, F.lit(float(v)))
+        return expr.otherwise(F.lit(mu))
+
+    for _ in range(epochs):
+        avg_u, avg_i, avg_co = means(uc, ic)
+        base = r.join(um, USER).join(im, ITEM)
+        # users: try every user cluster against the films' current clusters
+        cand = base.join(ic, ITEM).withColumn("cu", F.explode(F.sequence(F.lit(0), F.lit(ku - 1))))
+        est = (lookup(avg_co, F.col("cu"), F.col("ci")) + F.col("mu_u") - lookup(avg_u, F.col("cu"))
+               + F.col("mu_i") - lookup(avg_i, F.col("ci")))
+        err = cand.groupBy(USER, "cu").agg(F.sum(F.pow(F.col(RATING) - est, 2)).alias("e"))
+        new_uc = err.groupBy(USER).agg(F.min_by("cu", F.struct("e", "cu")).alias("cu"))
+        cand = base.join(uc, USER).withColumn("ci", F.explode(F.sequence(F.lit(0), F.lit(ki - 1))))
+        est = (lookup(avg_co, F.col("cu"), F.col("ci")) + F.col("mu_u") - lookup(avg_u, F.col("cu"))
+               + F.col("mu_i") - lookup(avg_i, F.col("ci")))
+        err = cand.groupBy(ITEM, "ci").agg(F.sum(F.pow(F.col(RATING) - est, 2)).alias("e"))
+        new_ic = err.groupBy(ITEM).agg(F.min_by("ci", F.struct("e", "ci")).alias("ci"))
+        uc, ic = cut_lineage(new_uc), cut_lineage(new_ic)
+    avg_u, avg_i, avg_co = means(uc, ic)
+    out = (test.join(um, USER, "left").join(im, ITEM, "left")
+           .join(uc, USER, "left").join(ic, ITEM, "left"))
+    both = (lookup(avg_co, F.col("cu"), F.col("ci")) + F.col("mu_u") - lookup(avg_u, F.col("cu"))
+            + F.col("mu_i") - lookup(avg_i, F.col("ci")))
+    ku_known, ki_known = F.col("mu_u").isNotNull(), F.col("mu_i").isNotNull()
+    est = (F.when(ku_known & ki_known, both).when(ku_known, F.col("mu_u"))
+           .when(ki_known, F.col("mu_i")).otherwise(F.lit(mu)))
+    return _finish(out, est, ~(ku_known & ki_known))
+
+
+PREDICTORS = {
+    "normal_predictor": normal_predictor,
+    "baseline_only": baseline_only,
+    "knn_basic": lambda tr, te: knn(tr, te, "basic"),
+    "knn_means": lambda tr, te: knn(tr, te, "means"),
+    "knn_zscore": lambda tr, te: knn(tr, te, "zscore"),
+    "knn_baseline": lambda tr, te: knn(tr, te, "baseline"),
+    "svd": svd,
+    "svdpp": svdpp,
+    "nmf": nmf,
+    "slope_one": slope_one,
+    "co_clustering": co_clustering,
+}
