@@ -70,3 +70,25 @@ def test_softmax_beats_majority(spark, mid_dir):
     majority = Counter(l[0] for l in labels).most_common(1)[0][1] / len(labels)
     acc = np.mean([r["label"] == r["predicted"] for r in scored])
     assert acc > majority
+
+
+def test_approx_neighbors_recall(spark):
+    rng = np.random.default_rng(3)
+    # made-up clustered vectors standing in for song embeddings
+    centers = rng.normal(size=(40, 24))
+    x = np.repeat(centers, 30, axis=0) + 0.3 * rng.normal(size=(1200, 24))
+    rows = [(f"s{i:05d}", [float(v) for v in row]) for i, row in enumerate(x)]
+    vectors = spark.createDataFrame(rows, "song_id string, vector array<double>")
+    got = {}
+    for r in songs.approx_neighbors(vectors).collect():
+        got.setdefault(r["query_song_id"], set()).add(r["song_id"])
+    u = x / np.linalg.norm(x, axis=1, keepdims=True)
+    sims = u @ u.T
+    np.fill_diagonal(sims, -np.inf)
+    recall = []
+    for i in range(len(x)):
+        exact = {f"s{j:05d}" for j in np.argsort(-sims[i])[:10]}
+        found = got.get(f"s{i:05d}", set())
+        assert len(found) == 10
+        recall.append(len(exact & found) / 10)
+    assert np.mean(recall) >= 0.9
