@@ -25,10 +25,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CHUNK = 65536
+# Chunk rows under this name carry the per-batch training log: chunk is the
+# step (worker * 1e6 + batch), rows the batch size, loss and correct its metrics.
+LOG_NAME = "__batch_log__"
 
 CHUNK_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
-    T.StructField("chunk", T.IntegerType()),
+    T.StructField("chunk", T.LongType()),
     T.StructField("rows", T.LongType()),
     T.StructField("loss", T.DoubleType()),
     T.StructField("correct", T.LongType()),
@@ -61,6 +64,7 @@ def local_epoch(model, columns: dict[str, str], lr: float, batch_size: int, seed
         m = {k: np.zeros_like(v) for k, v in params.items()}
         s = {k: np.zeros_like(v) for k, v in params.items()}
         t, rows, loss_sum, correct = 0, 0, 0.0, 0
+        log = []
         b1, b2, eps = 0.9, 0.999, 1e-8
         rng = np.random.default_rng(seed)
         for pdf in frames:
@@ -72,6 +76,7 @@ def local_epoch(model, columns: dict[str, str], lr: float, batch_size: int, seed
                 loss, ok, grads = model.loss_grad(params, batch)
                 n = len(pdf.iloc[start:start + batch_size])
                 rows, loss_sum, correct = rows + n, loss_sum + loss * n, correct + ok
+                log.append((LOG_NAME, t, n, float(loss), int(ok), []))
                 t += 1
                 for k, g in grads.items():
                     m[k] = b1 * m[k] + (1 - b1) * g
@@ -80,6 +85,9 @@ def local_epoch(model, columns: dict[str, str], lr: float, batch_size: int, seed
         if rows == 0:
             return
         out = [(name, c, rows, loss_sum / rows, correct, vals) for name, c, vals in _flatten(params)]
+        from pyspark import TaskContext
+        worker = TaskContext.get().partitionId() if TaskContext.get() else 0
+        out += [(name, worker * 1_000_000 + step, n, loss, ok, vals) for name, step, n, loss, ok, vals in log]
         yield pd.DataFrame(out, columns=[f.name for f in CHUNK_SCHEMA.fields])
     return run
 
@@ -89,6 +97,7 @@ def average_chunks(chunks: DataFrame, shapes: dict[str, tuple]) -> tuple[dict[st
     from pyspark.ml.functions import array_to_vector, vector_to_array
     from pyspark.ml.stat import Summarizer
 
+    chunks = chunks.filter(F.col("name") != LOG_NAME)
     weighted = chunks.withColumn("_v", array_to_vector("values")).withColumn("_w", F.col("rows").cast("double"))
     avg = (weighted.groupBy("name", "chunk")
            .agg(Summarizer.mean(F.col("_v"), F.col("_w")).alias("_m"))
@@ -109,12 +118,15 @@ def average_chunks(chunks: DataFrame, shapes: dict[str, tuple]) -> tuple[dict[st
 
 def train(model, df: DataFrame, columns: dict[str, str], epochs: int, lr: float = 0.01,
           batch_size: int = 128, seed: int = 0, params: dict | None = None, start_epoch: int = 0,
-          on_epoch=None) -> dict[str, np.ndarray]:
+          on_epoch=None, log_path: str | None = None) -> dict[str, np.ndarray]:
     """Train ``model`` on ``df`` for ``epochs`` passes; return the parameters.
 
     ``on_epoch(epoch, params, loss, accuracy)`` runs after every epoch (to
-    save a checkpoint and metrics); ``params``/``start_epoch`` resume.
+    save a checkpoint and metrics); ``params``/``start_epoch`` resume.  With
+    ``log_path``, every mini-batch's size, loss and accuracy are written
+    there as ``(epoch, step, rows, loss, accuracy)``, partitioned by epoch.
     """
+    from tessera.session import cut_lineage
     spark = df.sparkSession
     if params is None:
         params = model.init(np.random.default_rng(seed))
@@ -122,7 +134,14 @@ def train(model, df: DataFrame, columns: dict[str, str], epochs: int, lr: float
     data = df.select(*sorted(set(columns.values())))
     for epoch in range(start_epoch, epochs):
         b = spark.sparkContext.broadcast({k: v.astype(np.float64) for k, v in params.items()})
-        chunks = data.mapInPandas(local_epoch(model, columns, lr, batch_size, seed + epoch, b), CHUNK_SCHEMA)
+        chunks = cut_lineage(data.mapInPandas(local_epoch(model, columns, lr, batch_size, seed + epoch, b),
+                                              CHUNK_SCHEMA))
+        if log_path is not None:
+            (chunks.filter(F.col("name") == LOG_NAME)
+             .select(F.lit(epoch).alias("epoch"), F.col("chunk").cast("bigint").alias("step"), "rows", "loss",
+                     (F.col("correct") / F.col("rows")).alias("accuracy"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch")
+             .parquet(log_path))
         params, loss, acc = average_chunks(chunks, shapes)
         b.unpersist()
         if on_epoch is not None:
