@@ -113,11 +113,18 @@ class NgramModel:
         return self.table.select("n", "context", "word", "log10_p", "log10_backoff")
 
 
-def fit_kneser_ney(sentences: DataFrame, order: int, tokens: str = "tokens") -> NgramModel:
-    """Estimate the interpolated modified Kneser-Ney model of ``order``."""
+def fit_kneser_ney(sentences: DataFrame, order: int, tokens: str = "tokens",
+                   counts: DataFrame | None = None) -> NgramModel:
+    """Estimate the interpolated modified Kneser-Ney model of ``order``.
+
+    ``counts`` may hold ``ngram_counts`` of ``sentences`` to a higher order
+    (raw counts of an order do not depend on the model's order), so models
+    of several orders share one counting pass.
+    """
     if order < 1:
         raise ValueError("order must be at least 1")
-    counts = ngram_counts(sentences, order, tokens)
+    counts = (ngram_counts(sentences, order, tokens) if counts is None
+              else counts.filter(F.col("n") <= order))
     adjusted = cut_lineage(adjusted_counts(counts, order))
     disc = {r["n"]: (r["d1"], r["d2"], r["d3"]) for r in discount_table(adjusted).collect()}
     adj = adjusted.withColumn("context", _context(F.col("ngram"))).withColumn("word", _word(F.col("ngram")))

@@ -1,8 +1,9 @@
-"""Dense models over the digit images: curve fits and digit classifiers.
+"""Dense models: polynomial curve fits and digit classifiers.
 
-The curve fits are exact least squares from one aggregate pass (sums of
-powers of x), solved on the driver as a 2x2 or 4x4 system.  The softmax
-classifier is MLlib's multinomial logistic regression.
+The curve fits are exact least squares over any ``(x, y)`` point table from
+one aggregate pass (sums of powers of x), solved on the driver as a small
+(degree + 1)-square system.  The softmax classifier is MLlib's multinomial
+logistic regression over the digit images.
 """
 
 from __future__ import annotations
@@ -13,33 +14,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.hashing import HASH_SPAN, seeded_hash
 from tessera.session import job_path
 from tessera.sources.tables import read_table
 
-# ----------------------------------------------------------------------- SQL
-
-_POINTS_SQL = """
-SELECT (image_id % 100) * 6.0 / 99 - 3 AS x,
-       sin((image_id % 100) * 6.0 / 99 - 3)
-         + ('0x' || substr(md5('42:' || image_id), 1, 15))::BIGINT / 1152921504606846976.0 - 0.5 AS y
-FROM digit_images
-"""
-
-LINEAR_CURVE_FIT_SQL = f"""
-WITH p AS ({_POINTS_SQL}),
-f AS (SELECT count(*)::BIGINT AS n, regr_slope(y, x) AS w, regr_intercept(y, x) AS b FROM p)
-SELECT n, w, b, (SELECT avg((y - w * x - b) * (y - w * x - b)) FROM p) AS mse FROM f
-"""
-
-
-def noisy_sine(images: DataFrame) -> DataFrame:
-    """``(x, y)`` per image: x spread over [-3, 3] by image id, y = sin(x) plus seeded uniform noise."""
-    x = (F.col("image_id") % 100) * F.lit(6.0) / F.lit(99.0) - F.lit(3.0)
-    u = seeded_hash(42, F.col("image_id")).cast("double") / F.lit(HASH_SPAN)
-    return images.select(x.alias("x"), (F.sin(x) + u - F.lit(0.5)).alias("y"))
-
-
 def fit_polynomial(points: DataFrame, degree: int) -> tuple[int, np.ndarray, float]:
     """Least-squares coefficients ``c[0] + c[1] x + ... + c[degree] x^degree``.
 
@@ -63,17 +40,18 @@ def fit_polynomial(points: DataFrame, degree: int) -> tuple[int, np.ndarray, flo
     return n, coef, mse
 
 
-def linear_curve_fit(spark: SparkSession, base: str) -> DataFrame:
-    """Least-squares line through the noisy sine points."""
-    n, c, mse = fit_polynomial(noisy_sine(read_table(spark, base, "digit_images")), 1)
-    return spark.createDataFrame([(n, float(c[1]), float(c[0]), mse)], "n bigint, w double, b double, mse double")
+def line_fit(points: DataFrame) -> DataFrame:
+    """One row ``(n, w, b, mse)``: the least-squares line y = w x + b through ``(x, y)`` points."""
+    n, c, mse = fit_polynomial(points, 1)
+    return points.sparkSession.createDataFrame([(n, float(c[1]), float(c[0]), mse)],
+                                               "n bigint, w double, b double, mse double")
 
 
-def cubic_curve_fit(spark: SparkSession, base: str) -> DataFrame:
-    """Least-squares cubic through the noisy sine points."""
-    n, c, mse = fit_polynomial(noisy_sine(read_table(spark, base, "digit_images")), 3)
-    return spark.createDataFrame([(n, *map(float, c), mse)],
-                                 "n bigint, b double, w1 double, w2 double, w3 double, mse double")
+def cubic_fit(points: DataFrame) -> DataFrame:
+    """One row ``(n, b, w1, w2, w3, mse)``: the least-squares cubic through ``(x, y)`` points."""
+    n, c, mse = fit_polynomial(points, 3)
+    return points.sparkSession.createDataFrame([(n, *map(float, c), mse)],
+                                               "n bigint, b double, w1 double, w2 double, w3 double, mse double")
 
 
 # --------------------------------------------------------------- classifiers

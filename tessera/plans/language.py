@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import word_tokens
 from tessera.operators.ngram import (EOS, NgramModel, adjusted_counts, corpus_tokens, discount_table,
                                      fit_kneser_ney, ngram_counts as count_ngrams, score_tokens)
-from tessera.session import job_path
+from tessera.session import cut_lineage, job_path
 from tessera.sources.arpa import read_arpa, write_arpa
 from tessera.sources.tables import read_table
 
@@ -133,11 +133,18 @@ def perplexity(model: NgramModel, sentences: DataFrame) -> DataFrame:
 
 
 def heldout_perplexity(spark: SparkSession, base: str, orders=(2, 3, 4, 5)) -> DataFrame:
-    """Held-out perplexity of models of orders 2 to 5, each from its own counts."""
+    """Held-out perplexity of models of orders 2 to 5.
+
+    The training n-grams are counted once to the highest order and stored;
+    each model takes the counts up to its own order.
+    """
     valid = corpus(spark, base, "valid", keep_empty=True)
+    train = corpus(spark, base, "train")
+    counts = cut_lineage(count_ngrams(train, max(orders)))
     out = None
     for order in orders:
-        row = perplexity(train_model(spark, base, order), valid).select(F.lit(order).alias("lm_order"), "*")
+        model = fit_kneser_ney(train, order, counts=counts)
+        row = perplexity(model, valid).select(F.lit(order).alias("lm_order"), "*")
         out = row if out is None else out.unionByName(row)
     return out
 

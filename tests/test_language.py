@@ -103,3 +103,13 @@ def test_perplexity_and_cloze_run(spark, small_dir):
     assert ppl[2]["tokens"] == ppl[3]["tokens"] and ppl[2]["ppl_with_oov"] > 1
     solved = lp.cloze_solving(spark, small_dir).collect()
     assert solved and all(r["choice"] in "ABCD" for r in solved)
+
+
+def test_shared_counts_give_the_same_perplexity(spark, small_dir):
+    shared = {r["lm_order"]: r for r in lp.heldout_perplexity(spark, small_dir, orders=(2, 4)).collect()}
+    valid = lp.corpus(spark, small_dir, "valid", keep_empty=True)
+    for order in (2, 4):
+        alone = lp.perplexity(lp.train_model(spark, small_dir, order), valid).first()
+        assert shared[order]["tokens"] == alone["tokens"] and shared[order]["oovs"] == alone["oovs"]
+        assert shared[order]["ppl_with_oov"] == pytest.approx(alone["ppl_with_oov"], rel=1e-9)
+        assert shared[order]["ppl_without_oov"] == pytest.approx(alone["ppl_without_oov"], rel=1e-9)

@@ -44,18 +44,15 @@ def test_shuffle_positions_are_uniform(spark):
     assert len(first) == 8 and max(first.values()) <= 6
 
 
-def test_linear_fit_matches_sql(spark, small_dir):
-    assert_same(dense.linear_curve_fit(spark, small_dir), dense.LINEAR_CURVE_FIT_SQL, small_dir)
-
-
-def test_cubic_fit_matches_numpy(spark, mid_dir):
-    _, pts = duck_rows(dense._POINTS_SQL, mid_dir)
-    x = np.array([p[0] for p in pts]); y = np.array([p[1] for p in pts])
-    w3, w2, w1, b = np.polyfit(x, y, 3)
-    r = dense.cubic_curve_fit(spark, mid_dir).first()
-    assert r["n"] == len(x)
-    assert r["b"] == pytest.approx(b, abs=1e-9) and r["w3"] == pytest.approx(w3, abs=1e-9)
-    assert r["mse"] == pytest.approx(np.mean((y - np.polyval([w3, w2, w1, b], x)) ** 2), rel=1e-9)
+def test_fits_recover_exact_polynomials(spark):
+    xs = [-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 3.0]
+    line = spark.createDataFrame([(x, 2.0 * x - 1.0) for x in xs], "x double, y double")
+    r = dense.line_fit(line).first()
+    assert (r["n"], r["w"], r["b"]) == (7, pytest.approx(2.0), pytest.approx(-1.0))
+    assert r["mse"] == pytest.approx(0.0, abs=1e-18)
+    cubic = spark.createDataFrame([(x, 0.5 * x ** 3 - x ** 2 + 4.0) for x in xs], "x double, y double")
+    c = dense.cubic_fit(cubic).first()
+    assert [c["b"], c["w1"], c["w2"], c["w3"]] == pytest.approx([4.0, 0.0, -1.0, 0.5], abs=1e-9)
 
 
 def test_cubic_fit_needs_four_x_values(spark):
