@@ -21,9 +21,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.conversion import apply_rates, fit_rates, labelled_clicks, latest_clicks
+from tessera.functions.numeric import clip
+from tessera.operators.conversion import fit_rates, labelled_clicks, latest_clicks
 from tessera.operators.joins import broadcast_if_small
-from tessera.operators.metrics import log_loss_expr
+from tessera.operators.metrics import LOG_LOSS_EPS, log_loss_expr
 from tessera.session import cut_lineage, job_path
 from tessera.sources.tables import read_table
 
@@ -80,27 +81,40 @@ def app_conversion_rates(spark: SparkSession, base: str) -> DataFrame:
 def conversion_baseline(clicks: DataFrame, catalog: DataFrame, split_at=SPLIT_AT) -> DataFrame:
     """Score later clicks with their app's earlier conversion rate.
 
-    The per-app rates are materialized once in the shared checkpoint folder
-    (one row per app), so the global fallback rate is read from them rather
-    than by a second pass over the log.
+    The log is read, deduplicated and joined once: one keyed aggregate
+    gives every app its training clicks and conversions and its validation
+    clicks and conversions (partial aggregation before the shuffle, so a
+    hot app costs one row per partition).  The log loss is a sum over apps,
+    sum_a [k_a ln p_a + (n_a - k_a) ln(1 - p_a)] over the validation counts
+    (n_a, k_a), so everything after that aggregate runs on one row per app,
+    materialized in the shared checkpoint folder.  Clicks without a time
+    belong to neither side; a null or unseen app takes the global rate.
     """
     joined = labelled_clicks(clicks, catalog).select("app_id", "label", "click_time")
     is_train = F.col("click_time") < F.lit(split_at)
-    rates = cut_lineage(fit_rates(joined.filter(is_train), "app_id", "label"))
-    totals = rates.agg(F.sum("clicks").alias("n"), F.sum("conversions").alias("k")).first()
+    is_valid = F.col("click_time") >= F.lit(split_at)
+    label = F.col("label").cast("long")
+    per_app = cut_lineage(joined.groupBy("app_id").agg(
+        F.count_if(is_train).alias("train_n"), F.sum(F.when(is_train, label)).alias("train_k"),
+        F.count_if(is_valid).alias("valid_n"), F.sum(F.when(is_valid, label)).alias("valid_k")))
+    totals = per_app.agg(F.sum("train_n").alias("n"), F.sum("train_k").alias("k")).first()
     train_clicks = int(totals["n"] or 0)
     if train_clicks == 0:
         raise ValueError("no training clicks before the split")
     global_rate = float(totals["k"]) / train_clicks
-    scored = apply_rates(joined.filter(~is_train), rates, "app_id", F.lit(global_rate))
-    result = scored.agg(F.count(F.lit(1)).alias("valid_clicks"),
-                        F.avg(log_loss_expr(F.col("label"), F.col("p"))).alias("log_loss"))
+    own = F.when(F.col("app_id").isNotNull() & (F.col("train_n") > 0), F.col("train_k") / F.col("train_n"))
+    p = clip(F.coalesce(own, F.lit(global_rate)), LOG_LOSS_EPS, 1.0 - LOG_LOSS_EPS)
+    k = F.coalesce(F.col("valid_k"), F.lit(0)).cast("double")
+    n = F.col("valid_n").cast("double")
+    result = per_app.agg(F.sum("valid_n").alias("valid_clicks"),
+                         F.sum(k * F.log(p) + (n - k) * F.log(F.lit(1.0) - p)).alias("_ll"))
     return result.select(
         F.lit(train_clicks).cast("bigint").alias("train_clicks"),
         F.col("valid_clicks").cast("bigint").alias("valid_clicks"),
         F.lit(global_rate).cast("double").alias("global_rate"),
-        F.when(F.col("valid_clicks") == 0, F.raise_error(F.lit("no validation clicks after the split")))
-         .otherwise(F.col("log_loss")).cast("double").alias("log_loss"))
+        F.when(F.coalesce(F.col("valid_clicks"), F.lit(0)) == 0,
+               F.raise_error(F.lit("no validation clicks after the split")))
+         .otherwise(-F.col("_ll") / F.col("valid_clicks")).cast("double").alias("log_loss"))
 
 
 def app_conversion_baseline(spark: SparkSession, base: str) -> DataFrame:
