@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.hashing import seeded_hash
 from tessera.functions.numeric import clip
+from tessera.operators.joins import BROADCAST_MAX_ROWS
 from tessera.operators.neighbors import both_orders, co_pairs, msd_similarity
 from tessera.operators.ratings import ITEM, RATING, USER
 from tessera.session import cut_lineage
@@ -63,11 +64,16 @@ def fit_baselines(train: DataFrame, reg_u: float = 15.0, reg_i: float = 10.0,
     """Alternate, from zero: every b_i = sum(r - mu - b_u) / (reg_i + n_i),
     then every b_u = sum(r - mu - b_i) / (reg_u + n_u).
 
-    Each half-step is a join and a grouped sum; the user biases are cut from
-    the lineage every epoch so the plan stays one epoch deep.
+    The ratings are hash-partitioned by user once and stored.  The user
+    step joins the item biases (broadcast when the film count allows) and
+    sums per user inside those partitions, so it shuffles nothing; the item
+    step joins the co-partitioned user biases and shuffles only partial sums
+    (one row per partition and film).  The user biases are cut from the
+    lineage every epoch so the plan stays one epoch deep.
     """
     mu = global_mean(train)
-    r = train.select(USER, ITEM, RATING)
+    r = cut_lineage(train.select(USER, ITEM, RATING).repartition(USER))
+    items_small = r.select(ITEM).distinct().count() <= BROADCAST_MAX_ROWS
     b_u = None
     b_i = None
     for _ in range(epochs):
@@ -75,7 +81,8 @@ def fit_baselines(train: DataFrame, reg_u: float = 15.0, reg_i: float = 10.0,
         b_i = with_u.groupBy(ITEM).agg(
             (F.sum(F.col(RATING) - F.lit(mu) - F.coalesce("b_u", F.lit(0.0)))
              / (F.lit(reg_i) + F.count(F.lit(1)))).alias("b_i"))
-        b_u = cut_lineage(r.join(b_i, ITEM).groupBy(USER).agg(
+        side = F.broadcast(b_i) if items_small else b_i
+        b_u = cut_lineage(r.join(side, ITEM).groupBy(USER).agg(
             (F.sum(F.col(RATING) - F.lit(mu) - F.col("b_i"))
              / (F.lit(reg_u) + F.count(F.lit(1)))).alias("b_u")))
     return Baselines(mu, b_u, cut_lineage(b_i))
