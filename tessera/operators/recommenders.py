@@ -208,7 +208,7 @@ def _single(train: DataFrame) -> DataFrame:
 
 
 def svd(train: DataFrame, test: DataFrame, rank: int = 100, epochs: int = 20, lr: float = 0.005,
-        reg: float = 0.02, blocks: int = 4) -> DataFrame:
+        reg: float = 0.02, blocks: int | None = None) -> DataFrame:
     """Biased factorization ``mu + b_u + b_i + p_u . q_i`` by stratified SGD."""
     from tessera.operators.factorization import SgdConfig, fit_sgd
     model = fit_sgd(_single(train), {0: SgdConfig(lr, reg, epochs)}, rank, blocks)
@@ -216,7 +216,7 @@ def svd(train: DataFrame, test: DataFrame, rank: int = 100, epochs: int = 20, lr
 
 
 def svdpp(train: DataFrame, test: DataFrame, rank: int = 20, epochs: int = 20, lr: float = 0.007,
-          reg: float = 0.02, blocks: int = 4) -> DataFrame:
+          reg: float = 0.02, blocks: int | None = None) -> DataFrame:
     """SVD++: the user vector adds |N(u)|^-1/2 times the sum of y_j over rated films."""
     from tessera.operators.factorization import SgdConfig, fit_sgd
     model = fit_sgd(_single(train), {0: SgdConfig(lr, reg, epochs)}, rank, blocks, implicit=True)

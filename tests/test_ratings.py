@@ -36,3 +36,10 @@ def test_matches_sql(spark, small_dir, name, sql):
 @pytest.mark.parametrize("name,sql", SQL_CASES[:12], ids=[c[0] for c in SQL_CASES[:12]])
 def test_matches_sql_on_odd_rows(spark, odd_dir, name, sql):
     assert_same(getattr(rp, name)(spark, odd_dir), sql, odd_dir)
+
+
+def test_sgd_strata_grow_with_the_data():
+    from tessera.operators.factorization import sgd_blocks
+    assert sgd_blocks(0) == 4 and sgd_blocks(100_000) == 4
+    assert sgd_blocks(10**12) == 1000
+    assert sgd_blocks(10**15) == 1024
