@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings a session for these jobs should carry.  Adaptive execution
 # re-plans joins and coalesces partitions at runtime; skew-join splitting
-# guards against the hot creatives, users and titles in the data.
+# guards against the hot creatives, users and titles in the data.  Stream
+# state (one entry per click or rating key) lives in RocksDB on executor
+# disk rather than in executor memory.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
