@@ -113,17 +113,21 @@ FROM ranked LEFT JOIN names ON names.user_id = ranked.v WHERE rank <= 10
 """
 
 
-def baselines_sql(train_sql: str, epochs: int = 10, reg_u: float = 15, reg_i: float = 10) -> str:
-    """CTEs ``tr``, ``mu``, ``bi``, ``bu`` for the alternating baseline fit, unrolled."""
-    parts = [f"tr AS ({train_sql})", "mu AS (SELECT avg(rating) AS m FROM tr)",
-             "bu0 AS (SELECT DISTINCT user_id, 0.0::DOUBLE AS b_u FROM tr)"]
+def baselines_sql(train_sql: str, epochs: int = 10, reg_u: float = 15, reg_i: float = 10, prefix: str = "") -> str:
+    """CTEs ``tr``, ``mu``, ``bi``, ``bu`` for the alternating baseline fit, unrolled.
+
+    ``prefix`` is put before every CTE name, so several fits can share one query.
+    """
+    p = prefix
+    parts = [f"{p}tr AS ({train_sql})", f"{p}mu AS (SELECT avg(rating) AS m FROM {p}tr)",
+             f"{p}bu0 AS (SELECT DISTINCT user_id, 0.0::DOUBLE AS b_u FROM {p}tr)"]
     for e in range(1, epochs + 1):
-        parts.append(f"""bi{e} AS (SELECT tr.movie, sum(tr.rating - (SELECT m FROM mu) - bu{e-1}.b_u) / ({reg_i} + count(*)) AS b_i
-                 FROM tr JOIN bu{e-1} USING (user_id) GROUP BY tr.movie)""")
-        parts.append(f"""bu{e} AS (SELECT tr.user_id, sum(tr.rating - (SELECT m FROM mu) - bi{e}.b_i) / ({reg_u} + count(*)) AS b_u
-                 FROM tr JOIN bi{e} USING (movie) GROUP BY tr.user_id)""")
-    parts.append(f"bi AS (SELECT * FROM bi{epochs})")
-    parts.append(f"bu AS (SELECT * FROM bu{epochs})")
+        parts.append(f"""{p}bi{e} AS (SELECT t.movie, sum(t.rating - (SELECT m FROM {p}mu) - u.b_u) / ({reg_i} + count(*)) AS b_i
+                 FROM {p}tr t JOIN {p}bu{e-1} u USING (user_id) GROUP BY t.movie)""")
+        parts.append(f"""{p}bu{e} AS (SELECT t.user_id, sum(t.rating - (SELECT m FROM {p}mu) - i.b_i) / ({reg_u} + count(*)) AS b_u
+                 FROM {p}tr t JOIN {p}bi{e} i USING (movie) GROUP BY t.user_id)""")
+    parts.append(f"{p}bi AS (SELECT * FROM {p}bi{epochs})")
+    parts.append(f"{p}bu AS (SELECT * FROM {p}bu{epochs})")
     return ",\n".join(parts)
 
 
