@@ -64,14 +64,22 @@ def _suffix(ngram: Column) -> Column:
 def adjusted_counts(counts: DataFrame, order: int) -> DataFrame:
     """``(n, ngram, a)``: the raw count at the top order or for n-grams that
     start with ``<s>``; otherwise the number of distinct left extensions.
-    The unigram ``<s>`` is left out."""
+    The unigram ``<s>`` is left out.
+
+    Every counted n-gram (n >= 2) adds one extension row for its suffix, and
+    the suffix is itself a counted n-gram, so counts and extensions meet in
+    one grouped sum over their union, without a join.
+    """
+    own = counts.select("n", "ngram", F.col("count").alias("_c"), F.lit(0).cast("bigint").alias("_e"))
     ext = (counts.filter(F.col("n") >= 2)
-           .select((F.col("n") - 1).alias("n"), _suffix(F.col("ngram")).alias("ngram"))
-           .groupBy("n", "ngram").agg(F.count(F.lit(1)).alias("_ext")))
+           .select((F.col("n") - 1).alias("n"), _suffix(F.col("ngram")).alias("ngram"),
+                   F.lit(None).cast("bigint").alias("_c"), F.lit(1).cast("bigint").alias("_e")))
+    both = (own.unionByName(ext).groupBy("n", "ngram")
+            .agg(F.sum("_c").alias("count"), F.sum("_e").alias("_ext"))
+            .filter(F.col("count").isNotNull()))
     starts_bos = (F.col("ngram") == BOS) | F.col("ngram").startswith(BOS + " ")
-    out = counts.join(ext, ["n", "ngram"], "left")
-    a = F.when((F.col("n") == order) | starts_bos, F.col("count")).otherwise(F.coalesce("_ext", F.lit(0)))
-    return out.select("n", "ngram", a.cast("bigint").alias("a")).filter(F.col("ngram") != BOS)
+    a = F.when((F.col("n") == order) | starts_bos, F.col("count")).otherwise(F.col("_ext"))
+    return both.select("n", "ngram", a.cast("bigint").alias("a")).filter(F.col("ngram") != BOS)
 
 
 def count_of_counts(adjusted: DataFrame) -> DataFrame:
