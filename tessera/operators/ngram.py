@@ -142,13 +142,21 @@ def fit_kneser_ney(sentences: DataFrame, order: int, tokens: str = "tokens",
         a = F.col("a")
         return F.when(a == 1, F.lit(d1)).when(a == 2, F.lit(d2)).otherwise(F.lit(d3))
 
+    # Per (order, context): the adjusted-count total and the interpolation
+    # weight gamma, from one grouped aggregate stored once for every order.
+    def per_order(k: int) -> Column:
+        return F.element_at(F.create_map(*[x for n in range(1, order + 1)
+                                           for x in (F.lit(n), F.lit(disc.get(n, FALLBACK_DISCOUNTS)[k]))]),
+                            F.col("n"))
+
+    grouped = adj.groupBy("n", "context").agg(
+        F.sum("a").alias("_S"), F.count_if(F.col("a") == 1).alias("_n1"),
+        F.count_if(F.col("a") == 2).alias("_n2"), F.count_if(F.col("a") >= 3).alias("_n3"))
+    gamma = (per_order(0) * F.col("_n1") + per_order(1) * F.col("_n2") + per_order(2) * F.col("_n3")) / F.col("_S")
+    all_stats = cut_lineage(grouped.select("n", "context", "_S", gamma.alias("_gamma")))
+
     def context_stats(n: int) -> DataFrame:
-        d1, d2, d3 = disc.get(n, FALLBACK_DISCOUNTS)
-        g = adj.filter(F.col("n") == n).groupBy("context").agg(
-            F.sum("a").alias("_S"), F.count_if(F.col("a") == 1).alias("_n1"),
-            F.count_if(F.col("a") == 2).alias("_n2"), F.count_if(F.col("a") >= 3).alias("_n3"))
-        gamma = (F.lit(d1) * F.col("_n1") + F.lit(d2) * F.col("_n2") + F.lit(d3) * F.col("_n3")) / F.col("_S")
-        return g.select("context", "_S", gamma.alias("_gamma"))
+        return all_stats.filter(F.col("n") == n).select("context", "_S", "_gamma")
 
     # Unigrams: interpolate with the uniform distribution over the vocabulary
     # (every unigram but <s>, plus <unk>).

@@ -129,9 +129,29 @@ def neighbour_candidates(train: DataFrame, test: DataFrame, sims: DataFrame, k:
     return cand.withColumn("_rk", F.row_number().over(w)).filter(F.col("_rk") <= k).drop("_rk")
 
 
+def _swap(df: DataFrame) -> DataFrame:
+    """The same rows with the user and film columns exchanged."""
+    rest = [c for c in df.columns if c not in (USER, ITEM)]
+    return df.select(F.col(ITEM).alias(USER), F.col(USER).alias(ITEM), *rest)
+
+
 def knn(train: DataFrame, test: DataFrame, kind: str = "basic", k: int = 40,
-        sims: DataFrame | None = None, baselines: Baselines | None = None) -> DataFrame:
-    """User-based neighbourhood predictions: basic, means, zscore or baseline."""
+        sims: DataFrame | None = None, baselines: Baselines | None = None,
+        user_based: bool = True) -> DataFrame:
+    """Neighbourhood predictions: basic, means, zscore or baseline.
+
+    User-based by default: the neighbours of (u, i) are the k users most
+    similar to u among those who rated i.  With ``user_based=False`` the
+    roles are exchanged: the neighbours are the k films most similar to i
+    among those u rated, means and deviations are per film, and ``sims``
+    pairs films.  Baselines keep their own user and film penalties.
+    """
+    if not user_based:
+        if kind == "baseline":
+            b = baselines or fit_baselines(train)
+            baselines = Baselines(b.mu, b.items.select(F.col(ITEM).alias(USER), F.col("b_i").alias("b_u")),
+                                  b.users.select(F.col(USER).alias(ITEM), F.col("b_u").alias("b_i")))
+        return _swap(knn(_swap(train), _swap(test), kind, k, sims, baselines, True)).select(*OUT)
     mu = global_mean(train)
     users = user_means(train)
     items = train.select(ITEM).distinct().withColumn("_known_i", F.lit(True))

@@ -241,6 +241,34 @@ SELECT te.user_id, te.movie, te.rating,
 FROM te LEFT JOIN bu USING (user_id) LEFT JOIN bi USING (movie) LEFT JOIN agg USING (user_id, movie)
 """
 
+ITEM_KNN_BASELINE_RATINGS_SQL = f"""
+WITH {_SPLIT_CTE},
+{baselines_sql("SELECT user_id, movie, rating FROM sp WHERE split = 'train'")},
+te AS (SELECT user_id, movie, rating FROM sp WHERE split = 'test'),
+d AS (SELECT tr.user_id, tr.movie, tr.rating - (SELECT m FROM mu) - bu.b_u - bi.b_i AS d
+      FROM tr JOIN bu USING (user_id) JOIN bi USING (movie)),
+p AS (SELECT x.movie AS a, y.movie AS b, count(*) AS n, sum(x.d * y.d) AS num,
+             sum(x.d * x.d) AS sa, sum(y.d * y.d) AS sb
+      FROM d x JOIN d y ON x.user_id = y.user_id AND x.movie < y.movie GROUP BY 1, 2),
+sim AS (SELECT a, b,
+               CASE WHEN sqrt(sa * sb) = 0 THEN 0.0 ELSE num / sqrt(sa * sb) * (n - 1) / (n - 1 + 100.0) END AS sim
+        FROM p),
+sb AS (SELECT a AS i, b AS j, sim FROM sim UNION ALL SELECT b, a, sim FROM sim),
+cand AS (SELECT te.user_id, te.movie, tr.movie AS j, tr.rating AS r_uj, sb.sim
+         FROM te JOIN tr ON tr.user_id = te.user_id JOIN sb ON sb.i = te.movie AND sb.j = tr.movie
+         WHERE sb.sim > 0
+         QUALIFY row_number() OVER (PARTITION BY te.user_id, te.movie ORDER BY round(sb.sim, 9) DESC, tr.movie) <= 40),
+agg AS (SELECT c.user_id, c.movie,
+               sum(c.sim * (c.r_uj - ((SELECT m FROM mu) + coalesce(bu.b_u, 0) + coalesce(bj.b_i, 0)))) / sum(c.sim) AS w
+        FROM cand c LEFT JOIN bu USING (user_id) LEFT JOIN bi bj ON bj.movie = c.j GROUP BY 1, 2)
+SELECT te.user_id, te.movie, te.rating,
+       least(greatest((SELECT m FROM mu) + coalesce(bu.b_u, 0) + coalesce(bi.b_i, 0)
+                      + CASE WHEN bu.b_u IS NOT NULL AND bi.b_i IS NOT NULL THEN coalesce(agg.w, 0) ELSE 0 END,
+                      1), 5) AS est,
+       NOT (bu.b_u IS NOT NULL AND bi.b_i IS NOT NULL) AS impossible
+FROM te LEFT JOIN bu USING (user_id) LEFT JOIN bi USING (movie) LEFT JOIN agg USING (user_id, movie)
+"""
+
 SLOPE_ONE_RATINGS_SQL = f"""
 WITH {_SPLIT_CTE},
 tr AS (SELECT user_id, movie, rating FROM sp WHERE split = 'train'),
@@ -403,6 +431,20 @@ knn_baseline_ratings = _knn("baseline")
 knn_baseline_ratings.__doc__ = "Baseline estimate plus the weighted baseline residuals of similar raters."
 
 
+def item_knn_baseline_ratings(spark: SparkSession, base: str) -> DataFrame:
+    """Held-out estimates b_ui plus the similarity-weighted baseline residuals of the 40 films most
+    like the target, by shrunk Pearson-baseline similarity, among those the user rated.
+
+    One baseline fit on the train rows serves both the residuals behind the
+    similarity and the estimates.
+    """
+    train, test = _split(spark, base)
+    model = rec.fit_baselines(train)
+    resid = model.estimate(train).select(USER, ITEM, (F.col(RATING) - F.col("b_ui")).alias("resid"))
+    sims = cut_lineage(pearson_baseline_similarity(resid, USER, ITEM, "resid", 100.0))
+    return rec.knn(train, test, "baseline", sims=sims, baselines=model, user_based=False)
+
+
 def slope_one_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Slope One: the user's mean plus mean rating differences to co-rated films."""
     train, test = _split(spark, base)

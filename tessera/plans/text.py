@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import char_tokens, clean_title, space_tokens, strip_ascii_space
 from tessera.operators.textprep import (build_vocabulary, encode_tokens, encoder_inputs, index_labels,
                                         split_counts)
-from tessera.session import job_path
+from tessera.session import cut_lineage, job_path
 from tessera.sources.tables import read_table
 
 SEQ_LEN = 20
@@ -127,10 +127,15 @@ class TextDataset:
 
 def prepare_dataset(accepted: DataFrame, n_valid: int | None = None, n_test: int | None = None,
                     length: int = SEQ_LEN) -> TextDataset:
-    """Index, encode and split cleaned titles."""
-    toks = accepted.select("line_no", "label", space_tokens(F.col("tokens")).alias("toks"))
-    vocab = build_vocabulary(toks, "toks", "line_no")
-    labels = index_labels(toks, "label", "line_no")
+    """Index, encode and split cleaned titles.
+
+    The token lists feed the vocabulary, the label index, the encoding and
+    the split, so they are stored once; so are the two dictionaries, which
+    every encoded row is joined against.
+    """
+    toks = cut_lineage(accepted.select("line_no", "label", space_tokens(F.col("tokens")).alias("toks")))
+    vocab = cut_lineage(build_vocabulary(toks, "toks", "line_no"))
+    labels = cut_lineage(index_labels(toks, "label", "line_no"))
     enc = encode_tokens(toks, "line_no", "toks", vocab, length)
     rows = (toks.select("line_no", "label").join(enc, "line_no")
             .join(labels.withColumnRenamed("id", "label_id"), "label"))

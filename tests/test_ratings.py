@@ -22,6 +22,7 @@ SQL_CASES = [
     ("knn_means_ratings", rp.KNN_MEANS_RATINGS_SQL),
     ("knn_zscore_ratings", rp.KNN_ZSCORE_RATINGS_SQL),
     ("knn_baseline_ratings", rp.KNN_BASELINE_RATINGS_SQL),
+    ("item_knn_baseline_ratings", rp.ITEM_KNN_BASELINE_RATINGS_SQL),
     ("slope_one_ratings", rp.SLOPE_ONE_RATINGS_SQL),
     ("ratings_normalize", rp.RATINGS_NORMALIZE_SQL),
     ("user_name_lookup", rp.USER_NAME_LOOKUP_SQL),
@@ -43,3 +44,7 @@ def test_sgd_strata_grow_with_the_data():
     assert sgd_blocks(0) == 4 and sgd_blocks(100_000) == 4
     assert sgd_blocks(10**12) == 1000
     assert sgd_blocks(10**15) == 1024
+
+
+def test_item_knn_on_odd_rows(spark, odd_dir):
+    assert_same(rp.item_knn_baseline_ratings(spark, odd_dir), rp.ITEM_KNN_BASELINE_RATINGS_SQL, odd_dir)

@@ -44,6 +44,15 @@ def test_shuffle_positions_are_uniform(spark):
     assert len(first) == 8 and max(first.values()) <= 6
 
 
+def test_identical_copies_share_one_permutation(spark):
+    rows = spark.createDataFrame([(1, i + 1, str(i)) for i in range(6)], "playlist_id long, pos int, song_id string")
+    same = songs.shuffle_sequences(rows, identical=True).collect()
+    assert len(same) == 6 and len({tuple(r["songs"]) for r in same}) == 1
+    assert sorted(same[0]["songs"]) == [str(i) for i in range(6)]
+    independent = songs.shuffle_sequences(rows).collect()
+    assert len({tuple(r["songs"]) for r in independent}) > 1
+
+
 def test_fits_recover_exact_polynomials(spark):
     xs = [-2.0, -1.0, -0.5, 0.0, 0.5, 1.0, 3.0]
     line = spark.createDataFrame([(x, 2.0 * x - 1.0) for x in xs], "x double, y double")
