@@ -24,6 +24,12 @@ def _col(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Buckets for positions over whole tables: 2^16, so the broadcast offsets
+# table never exceeds 65,536 rows, while a 10^12-row table still sorts only
+# about 15 million rows per bucket.
+ROW_BUCKET_BITS = 16
+
+
 def hash_bucket(h: ColumnLike, bits: int = 10) -> Column:
     """Monotone bucket of a uniform 60-bit hash: its top ``bits`` bits."""
     return F.shiftright(_col(h), HASH_BITS - bits)

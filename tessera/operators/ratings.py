@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.hashing import seeded_hash
-from tessera.operators.ordering import global_positions, hash_bucket, latest_per_key
+from tessera.operators.ordering import ROW_BUCKET_BITS, global_positions, hash_bucket, latest_per_key
 
 USER, ITEM, RATING = "user_id", "movie", "rating"
 SPLIT_SEED = 42
@@ -36,7 +36,7 @@ def pair_hash(seed: int = SPLIT_SEED) -> Column:
     return seeded_hash(seed, F.col(USER), F.col(ITEM), sep="\t")
 
 
-def positioned(ratings: DataFrame, seed: int = SPLIT_SEED, bits: int = 10) -> DataFrame:
+def positioned(ratings: DataFrame, seed: int = SPLIT_SEED, bits: int = ROW_BUCKET_BITS) -> DataFrame:
     """Add ``pos`` (0-based, hash then user then film order) and ``n`` (row count)."""
     h = ratings.withColumn("_h", pair_hash(seed))
     out = global_positions(h, [F.col("_h"), F.col(USER), F.col(ITEM)], hash_bucket("_h", bits),
