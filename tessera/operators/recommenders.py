@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,15 +65,19 @@ def fit_baselines(train: DataFrame, reg_u: float = 15.0, reg_i: float = 10.0,
     """Alternate, from zero: every b_i = sum(r - mu - b_u) / (reg_i + n_i),
     then every b_u = sum(r - mu - b_i) / (reg_u + n_u).
 
-    The ratings are hash-partitioned by user once and stored.  The user
-    step joins the item biases (broadcast when the film count allows) and
-    sums per user inside those partitions, so it shuffles nothing; the item
-    step joins the co-partitioned user biases and shuffles only partial sums
-    (one row per partition and film).  The user biases are cut from the
-    lineage every epoch so the plan stays one epoch deep.
+    The ratings are hashed by user into a fixed number of partitions once
+    and kept on the executors (memory, spilling to disk; a lost block is
+    recomputed from ``train``).  A fixed count keeps adaptive execution from
+    coalescing them, so the layout stays known to the planner: the user step
+    joins the item biases (broadcast when the film count allows) and sums
+    per user inside those partitions, shuffling nothing, and the item step
+    shuffles only the user biases (one row per user) to meet the ratings,
+    then partial sums (one row per partition and film).  The user biases are
+    cut from the lineage every epoch so the plan stays one epoch deep.
     """
     mu = global_mean(train)
-    r = cut_lineage(train.select(USER, ITEM, RATING).repartition(USER))
+    parts = int(train.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    r = train.select(USER, ITEM, RATING).repartition(parts, USER).persist(StorageLevel.MEMORY_AND_DISK)
     items_small = r.select(ITEM).distinct().count() <= BROADCAST_MAX_ROWS
     b_u = None
     b_i = None
@@ -85,7 +90,9 @@ def fit_baselines(train: DataFrame, reg_u: float = 15.0, reg_i: float = 10.0,
         b_u = cut_lineage(r.join(side, ITEM).groupBy(USER).agg(
             (F.sum(F.col(RATING) - F.lit(mu) - F.col("b_i"))
              / (F.lit(reg_u) + F.count(F.lit(1)))).alias("b_u")))
-    return Baselines(mu, b_u, cut_lineage(b_i))
+    b_i = cut_lineage(b_i)
+    r.unpersist()
+    return Baselines(mu, b_u, b_i)
 
 
 def baseline_only(train: DataFrame, test: DataFrame, **kw) -> DataFrame:
