@@ -318,9 +318,10 @@ def co_clustering(train: DataFrame, test: DataFrame, n_user_clusters: int = 3, n
             expr = F.when(cond, F.lit(float(v))) if expr is None else expr.when(cond, F.lit(float(v)))
         return expr.otherwise(F.lit(mu))
 
+    # the user and film means never change, so the ratings meet them once
+    base = cut_lineage(r.join(um, USER).join(im, ITEM))
     for _ in range(epochs):
         avg_u, avg_i, avg_co = means(uc, ic)
-        base = r.join(um, USER).join(im, ITEM)
         # users: try every user cluster against the films' current clusters
         cand = base.join(ic, ITEM).withColumn("cu", F.explode(F.sequence(F.lit(0), F.lit(ku - 1))))
         est = (lookup(avg_co, F.col("cu"), F.col("ci")) + F.col("mu_u") - lookup(avg_u, F.col("cu"))
