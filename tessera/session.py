@@ -2,14 +2,17 @@
 
 Jobs that write (ingested tables, model checkpoints, exported files) place
 their output under the cluster's shared checkpoint folder, read from the
-session's ``spark.checkpoint.dir``.  Nothing here falls back to a local
-temporary folder: a session without a shared folder is an error.
+session's ``spark.checkpoint.dir``.  A session without a shared folder is an
+error on a cluster; a local one, where all tasks run on this machine, gets a new
+temporary folder.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="tessera-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
