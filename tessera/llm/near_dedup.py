@@ -134,7 +134,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
     same = known.select("doc_id", F.col("digest").alias("_digest"))
     sets = tables.store(rows.select(F.col("doc_id").alias("id"), _full_set(shingle_words)(text).alias("shingles")), "shingles")
 
-    links = tested = None
+    stars = tested = None
     labels = members.select("id").distinct().withColumn("label", F.col("id"))
     for turn in range(ROUNDS):
         here = members.join(labels, "id")
@@ -152,14 +152,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
             break
         tested = pairs if tested is None else tested.union(pairs)
         found = tables.store(_confirmed(pairs, sets, similarity), "links")
-        links = found if links is None else links.union(found)
-        labels = (members.select("id").distinct().join(connected_components(links), "id", "left")
+        stars = connected_components(found if stars is None else found.union(stars.select("id", "label")))
+        labels = (members.select("id").distinct().join(stars, "id", "left")
                   .withColumn("label", F.coalesce("label", "id")))
 
     # Equal sets, and rows that repeat an id, join what the representatives were linked to.
     own = same.join(classes.select(F.col("digest").alias("_digest"), "id"), "_digest").filter("doc_id != id")
     ties = own.select(F.col("id").alias("a"), F.col("doc_id").alias("b")).distinct()
-    final = connected_components(ties if links is None else ties.union(links))
+    final = connected_components(ties if stars is None else ties.union(stars))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("label", "doc_id"))
     return (sketched.select("doc_id", F.col("n").alias("n_shingles"))
             .join(final.withColumnRenamed("id", "doc_id"), "doc_id", "left")
