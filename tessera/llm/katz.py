@@ -30,7 +30,7 @@ END = np.uint64(1)
 # Counts up to this one are discounted.
 DISCOUNTED = 5
 # Keys that are sent to all tasks.
-FREQUENT = 300_000
+FREQUENT = 1_000_000
 BUCKET_BYTES = 32 << 20
 BLOCK_BYTES = 12 << 20
 
@@ -174,8 +174,11 @@ def _look_up(keys: np.ndarray, rows: np.ndarray, count: int, table: tuple) -> tu
 OPEN = "bucket long, docs array<long>, doc_at array<int>, keys array<long>, n_tokens array<long>, sums array<double>"
 
 
+SUMS = ("value", "known", "logs", "n", "copies")
+
+
 def _ask(shared, buckets: int):
-    """Sums over frequent keys (bucket -1), and the other keys of each block of texts by bucket."""
+    """The other keys of each block of texts by bucket; the sums over frequent keys go to any bucket."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -185,9 +188,9 @@ def _ask(shared, buckets: int):
                 keys, rows, own = np.r_[found, pairs].view(np.int64), np.r_[rows, rows], names[lo:hi]
                 sums, hit = _look_up(keys, rows, hi - lo, shared.value)
                 none = np.zeros(0, np.int64)
-                parts = [(-1, own, none.astype(np.int32), none, np.bincount(rows, minlength=hi - lo) // 2, sums.ravel())]
+                parts = [(int(own[0]) % buckets, own, none.astype(np.int32), none, np.bincount(rows, minlength=hi - lo) // 2, sums.ravel())]
                 keys, rows = keys[~hit], rows[~hit]
-                bucket = (keys.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+                bucket = keys % buckets  # never negative, as in the model's table
                 order = np.argsort(bucket, kind="stable")
                 for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
                     docs, at = np.unique(rows[part], return_inverse=True)
@@ -203,12 +206,16 @@ def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
     """The sums of each text over the keys of one bucket."""
     order = np.argsort(model["key"].to_numpy()) if len(model) else []
     table = tuple(model[c].to_numpy()[order] for c in ("key", "value", "times")) if len(model) else (np.zeros(0, np.int64),) * 3
-    docs, sums = [np.zeros(0, np.int64)], [np.zeros((0, 3))]
+    docs, found = [np.zeros(0, np.int64)], [np.zeros((0, 5))]
     for row in (r for batch in asked.to_batches() for r in _rows(batch)):
         docs.append(row["docs"])
-        sums.append(_look_up(row["keys"], row["doc_at"], len(row["docs"]), table)[0])
-    docs, sums = np.concatenate(docs), np.concatenate(sums)
-    return pa.table({"doc": docs, "value": sums[:, 0], "known": sums[:, 1], "logs": sums[:, 2]})
+        if len(row["sums"]):
+            found.append(np.c_[row["sums"].reshape(-1, 3), row["n_tokens"], np.ones(len(row["docs"]))])
+        else:
+            sums, _ = _look_up(row["keys"], row["doc_at"], len(row["docs"]), table)
+            found.append(np.c_[sums, np.zeros((len(sums), 2))])
+    sums = np.concatenate(found)
+    return pa.table({"doc": np.concatenate(docs), **{name: sums[:, i] for i, name in enumerate(SUMS)}})
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -225,16 +232,12 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model.frequent)
     # Equal rows have one name and equal sums, which are divided by their number.
     named = docs.select(F.struct("*").alias("_row"), F.xxhash64("doc_id", "text").alias("_doc"))
-    asked = tables.store(named.select("_doc", "_row.text").mapInArrow(_ask(shared, model.buckets), OPEN), "lookups")
+    asked = named.select("_doc", "_row.text").mapInArrow(_ask(shared, model.buckets), OPEN)
     table = model.table.select(F.pmod("key", F.lit(model.buckets)).alias("bucket"), "key", "value", "times")
-    rare = (asked.filter("bucket >= 0").select("bucket", "docs", "doc_at", "keys").groupBy("bucket")
-            .cogroup(table.groupBy("bucket")).applyInArrow(_answer, "doc long, value double, known double, logs double"))
-    own = (asked.filter("bucket < 0").select(F.posexplode("docs").alias("i", "doc"), "n_tokens", "sums")
-           .select("doc", *(F.col("sums")[3 * F.col("i") + j].alias(n) for j, n in enumerate(("value", "known", "logs"))),
-                   F.col("n_tokens")[F.col("i")].alias("n"), F.lit(1).alias("copies")))
-    sums = (own.unionByName(rare, allowMissingColumns=True).groupBy(F.col("doc").alias("_doc"))
-            .agg(*(F.sum(c).alias(c) for c in ("value", "known", "logs", "n", "copies"))))
-    each = {c: F.col(c) / F.col("copies") for c in ("value", "known", "logs", "n")}
+    sums = (asked.groupBy("bucket").cogroup(table.groupBy("bucket"))
+            .applyInArrow(_answer, ", ".join(["doc long", *(f"{name} double" for name in SUMS)]))
+            .groupBy(F.col("doc").alias("_doc")).agg(*(F.sum(name).alias(name) for name in SUMS)))
+    each = {name: F.col(name) / F.col("copies") for name in SUMS}
     new = each["n"] - each["known"]
     row = F.col("_row")
     for name, value in (("n_tokens", F.round(each["n"]).cast("long")), ("n_known", F.round(each["known"]).cast("long")),
