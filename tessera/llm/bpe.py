@@ -11,6 +11,8 @@ side is enough to splice the three parts.
 from __future__ import annotations
 
 import os
+import re
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
@@ -26,8 +28,17 @@ TOKENIZER = "word_bpe_49k.json"
 # Unsplit text over this many characters is encoded in parts.
 PIECE = 4096
 MARGIN = 64
-# Words remembered before the memory is emptied.
-MEMORY = 1_000_000
+# Words, and their parts, remembered before each memory is emptied.
+MEMORY, PART_MEMORY = 300_000, 600_000
+BLOCK_BYTES = 1 << 20
+
+# Words of Latin letters, and the marks that may follow them.
+LETTERS = [chr(i) for i in (*range(65, 91), *range(97, 123), *range(192, 215), *range(216, 247), *range(248, 256)) if i != 223]
+MARKS = [chr(i) for i in range(33, 127) if not chr(i).isalnum()]
+PLAIN = re.compile(f"([{''.join(LETTERS)}]+)([{re.escape(''.join(MARKS))}]*)")
+# Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
+_printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _printable)}
 
 
 class Tokens:
@@ -94,7 +105,9 @@ class Codec:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merges = self.tokenizer.model
         self.words: dict[bytes, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
         def encode(x: str) -> list[int]:
             return self.tokenizer.encode(x, add_special_tokens=False).ids
@@ -102,10 +115,27 @@ class Codec:
         probe = ["The", "end,", "x1", "(Zoé)", "don't", "...", "9"]
         self.drops_space = all(encode(s.join(["", *probe, ""])) == [i for w in probe for i in encode(w)]
                                for s in (" ", "\n", "\t ", "  \r\n"))
+        # Where letters are lower-cased and apart from marks, plain words need only the merges.
+        self.plain = False
+        if self.drops_space:
+            samples = [*LETTERS, *MARKS, *(f"{a}{a}{b}{b}" for a, b in zip(LETTERS, MARKS * 4)), "The", "Thé", "ÉCOLE,", "end.\"", "X***"]
+            self.plain = all(self._plain_word(w) == np.array(encode(w), "<u4").tobytes() for w in samples if PLAIN.fullmatch(w))
         self.names = None
         if self.tokenizer.decoder is None:
             self.names = {i: name for name, i in self.tokenizer.get_vocab(with_added_tokens=True).items()}
 
+    def _merged(self, part: str) -> bytes:
+        """The ids of letters or of marks alone."""
+        found = self.parts.get(part)
+        if found is None:
+            names = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_NAMES)
+            found = self.parts[part] = array("I", [t.id for t in self.merges.tokenize(names)]).tobytes()
+        return found
+
+    def _plain_word(self, word: str) -> bytes | None:
+        parts = PLAIN.fullmatch(word)
+        return self._merged(parts[1].lower()) + (self._merged(parts[2]) if parts[2] else b"") if parts and len(word) < 100 else None
+
     def _encode_all(self, texts: list[str]) -> list[bytes]:
         short = [x for x in texts if len(x) <= PIECE]
         found = iter(self.tokenizer.encode_batch_fast(short, add_special_tokens=False))
@@ -121,7 +151,16 @@ class Codec:
         if len(self.words) + len(new) > MEMORY:
             self.words.clear()
             new = list(set().union(*split))
-        self.words.update(zip(new, self._encode_all([w.decode() for w in new])))
+        if len(self.parts) > PART_MEMORY:
+            self.parts.clear()
+        rest = []
+        for word in new:
+            ids = self._plain_word(word.decode()) if self.plain else None
+            if ids is None:
+                rest.append(word)
+            else:
+                self.words[word] = ids
+        self.words.update(zip(rest, self._encode_all([w.decode() for w in rest])))
         return [b"".join([self.words[w] for w in words]) for words in split]
 
     def decode(self, ids: bytes) -> str:
@@ -151,7 +190,7 @@ def encode(tokenizer: str):
 
     def ids(text: pa.Array) -> pa.Array:
         own = codec(tokenizer)
-        return pa.array([x for lo, hi in blocks(text) for x in own.encode([t or "" for t in text[lo:hi].to_pylist()])],
+        return pa.array([x for lo, hi in blocks(text, BLOCK_BYTES) for x in own.encode([t or "" for t in text[lo:hi].to_pylist()])],
                         pa.binary())
 
     return F.arrow_udf(ids, "binary")

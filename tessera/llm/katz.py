@@ -122,10 +122,17 @@ class Model:
 
     def __init__(self, texts: DataFrame, buckets: int):
         self.buckets = buckets
+        with tables.scratch(texts.sparkSession, "counts") as folder:
+            self._train(texts, buckets, folder)
+        top = self.table.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key", "value", "times").toArrow()
+        order = np.argsort(top["key"].to_numpy())
+        self.frequent = tuple(top[c].to_numpy()[order] for c in ("key", "value", "times"))
+
+    def _train(self, texts: DataFrame, buckets: int, folder: str) -> None:
         counted = (texts.select("text").mapInArrow(_count(buckets), "bucket long, first array<long>, first_at array<int>, "
                                                    "second array<long>, second_at array<int>, times array<int>")
                    .groupBy("bucket").applyInArrow(_add_up, "kind long, key long, first long, second long, times long"))
-        counts = tables.store(counted, "counts")
+        counts = tables.store(counted, "counts", folder)
         small = {(r["kind"], r["second"]): r["n"] for r in
                  counts.filter("kind < 0").groupBy("kind", "second").agg(F.sum("times").alias("n")).collect()}
         words = counts.filter("kind = 1").select("key", "times")
@@ -138,14 +145,14 @@ class Model:
         words = words.withColumn("p", _discounted(F.col("times"), of_words) / mass * (1 - self.unseen))
         pairs = (counts.filter("kind = 2").select(F.col("key").alias("pair"), "first", "second", F.col("times").alias("n"))
                  .join(words.select(F.col("key").alias("second"), F.col("p").alias("alone")), "second"))
-        pairs = tables.store(pairs.withColumn("left", _discounted(F.col("n"), of_pairs)), "pairs")
+        pairs = tables.store(pairs.withColumn("left", _discounted(F.col("n"), of_pairs)), "pairs", folder)
         after = pairs.groupBy(F.col("first").alias("key")).agg(F.sum("left").alias("seen"), F.sum("alone").alias("covered"))
         # At least one count in all after a word goes to backoff.
         most = F.col("times") * F.col("times") / (F.col("times") + 1)
         words = tables.store(
             words.join(after, "key", "left").withColumn("scale", F.least(F.lit(1.0), most / F.col("seen")))
             .withColumn("weight", F.coalesce((1 - F.col("scale") * F.col("seen") / F.col("times")) / (1 - F.col("covered")), F.lit(1.0))),
-            "words")
+            "words", folder)
         given = words.select(F.col("key").alias("first"), "times", "scale", "weight")
         together = F.col("scale") * F.col("left") / F.col("times")
         known = pairs.join(given, "first").select(
@@ -154,9 +161,6 @@ class Model:
         self.table = tables.store(
             words.select("key", F.log10(F.col("p") * F.col("weight")).alias("value"), "times", F.col("times").alias("n")).union(known),
             "model")
-        top = self.table.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key", "value", "times").toArrow()
-        order = np.argsort(top["key"].to_numpy())
-        self.frequent = tuple(top[c].to_numpy()[order] for c in ("key", "value", "times"))
 
 
 def _look_up(keys: np.ndarray, rows: np.ndarray, count: int, table: tuple) -> tuple[np.ndarray, np.ndarray]:

@@ -35,14 +35,25 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(SHUFFLE_CLEANUP, before)
 
 
-def store(df: DataFrame, job: str) -> DataFrame:
-    """Write ``df`` to shared storage and read it back.
+@contextmanager
+def scratch(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder in shared storage that goes, with what was written to it, when the block ends."""
+    folder = new_folder(spark, job)
+    try:
+        yield folder
+    finally:
+        path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def store(df: DataFrame, job: str, folder: str | None = None) -> DataFrame:
+    """Write ``df`` to shared storage, in ``folder`` if one is given, and read it back.
 
     Later steps then start from files that every executor can reach, so a lost
     executor costs only its running tasks.
     """
     spark = df.sparkSession
-    path = new_folder(spark, job)
+    path = f"{folder}/{job}" if folder else new_folder(spark, job)
     with shuffles_freed(spark):
         df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)

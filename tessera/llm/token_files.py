@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm import tables
-from tessera.llm.bpe import codec, default_tokenizer
+from tessera.llm.bpe import BLOCK_BYTES, codec, default_tokenizer
 from tessera.llm.files import create, open_file
 from tessera.llm.words import blocks
 
@@ -76,7 +76,7 @@ def _writer(folder: str, tokenizer: str, end: int):
         with create(uri) as data, create(f"{uri}.index") as index:
             for batch in batches:
                 keys, text = batch.column(0), batch.column(1)
-                for lo, hi in blocks(text):
+                for lo, hi in blocks(text, BLOCK_BYTES):
                     ids = own.encode([t or "" for t in text[lo:hi].to_pylist()])
                     rows = np.zeros(len(ids), INDEX)
                     for i, (key, x) in enumerate(zip(keys[lo:hi].to_pylist(), ids)):
