@@ -133,8 +133,10 @@ def contaminated() -> Column:
     return (hit_words() > 0) & (20 * hit_words() >= F.col("hits.n_words"))
 
 
-def cut_spans(text: str, spans: list[int]) -> str:
+def cut_spans(text: str | None, spans: list[int]) -> str | None:
     """``text`` without the words in ``spans`` and what stands between them."""
+    if not spans:
+        return text
     places = [m.span() for m in WORD.finditer(text)]
     kept, at = [], 0
     for begin, end in zip(spans[::2], spans[1::2]):
@@ -153,7 +155,7 @@ def remove_passages(docs: DataFrame, benchmark: DataFrame, whole_documents: bool
     marked = find_passages(text_only, benchmark)
     if whole_documents:
         return marked.filter(~contaminated()).select("_row.*")
-    clean = F.when(F.size("hits.spans") > 0, F.udf(cut_spans, "string")("text", "hits.spans")).otherwise(F.col("text"))
+    clean = F.udf(cut_spans, "string", useArrow=False)("text", "hits.spans")
     return marked.select(F.col("_row").withField("text", clean).alias("_row")).select("_row.*")
 
 
