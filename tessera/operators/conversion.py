@@ -38,7 +38,7 @@ def fit_rates(df: DataFrame, key: str = "app_id", label: str = "label") -> DataF
     """
     return (df.groupBy(key)
             .agg(F.count(F.lit(1)).alias("clicks"),
-                 F.sum(F.col(label).cast("long")).alias("conversions"))
+                 F.count_if(F.col(label) == 1).alias("conversions"))
             .withColumn("cvr", F.col("conversions") / F.col("clicks")))
 
 

@@ -49,7 +49,7 @@ def ngram_counts(sentences: DataFrame, order: int, tokens: str = "tokens") -> Da
 
 def _context(ngram: Column) -> Column:
     """All tokens but the last ('' for a unigram)."""
-    return F.regexp_extract(ngram, "^(.*) [^ ]+$", 1)
+    return F.regexp_extract(ngram, "(?s)^(.*) [^ ]+$", 1)
 
 
 def _word(ngram: Column) -> Column:
@@ -58,7 +58,7 @@ def _word(ngram: Column) -> Column:
 
 def _suffix(ngram: Column) -> Column:
     """All tokens but the first ('' for a unigram)."""
-    return F.regexp_extract(ngram, "^[^ ]+ (.*)$", 1)
+    return F.regexp_extract(ngram, "(?s)^[^ ]+ (.*)$", 1)
 
 
 def adjusted_counts(counts: DataFrame, order: int) -> DataFrame:

@@ -16,14 +16,14 @@ the input columns.
 
 from __future__ import annotations
 
-import os
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.session import table_exists
+
 CHUNK = 65536
 # Chunk rows under this name carry the per-batch training log: chunk is the
 # step (worker * 1e6 + batch), rows the batch size, loss and correct its metrics.
@@ -189,11 +189,4 @@ def load_params(spark, path: str, epoch: int | None = None) -> dict[str, np.ndar
 
 def latest_epoch(spark, path: str) -> int | None:
     """The largest saved epoch under ``path``, or None when nothing is saved."""
-    try:
-        return spark.read.parquet(path).agg(F.max("epoch")).first()[0]
-    except Exception:
-        return None
-
-
-def join_path(*parts: str) -> str:
-    return os.path.join(*parts)
+    return spark.read.parquet(path).agg(F.max("epoch")).first()[0] if table_exists(spark, path) else None

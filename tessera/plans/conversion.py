@@ -25,7 +25,7 @@ from tessera.functions.numeric import clip
 from tessera.operators.conversion import fit_rates, labelled_clicks, latest_clicks
 from tessera.operators.joins import broadcast_if_small
 from tessera.operators.metrics import LOG_LOSS_EPS, log_loss_expr
-from tessera.session import cut_lineage, job_path
+from tessera.session import cut_lineage, data_version, job_path
 from tessera.sources.tables import read_table
 
 # Clicks before this instant train the baseline; later clicks validate it.
@@ -187,7 +187,7 @@ def ingest_clicks(clicks: DataFrame, catalog: DataFrame, out_dir: str) -> tuple[
 def click_log_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Clean, deduplicated clicks with their app, read back from the written table."""
     clicks, catalog = _inputs(spark, base)
-    out_dir = job_path(spark, "click_log_ingest", os.path.abspath(base))
+    out_dir = job_path(spark, "click_log_ingest", data_version(spark, base))
     clean_path, _ = ingest_clicks(clicks, catalog, out_dir)
     return spark.read.parquet(clean_path).select(
         "click_id", "click_time", "log_time", "creative_id", "app_id", "user_id", "position_id",
@@ -238,7 +238,7 @@ def conversion_logistic_regression(spark: SparkSession, base: str) -> DataFrame:
     joined = labelled_clicks(clicks, catalog)
     is_train = F.col("click_time") < F.lit(SPLIT_AT)
     model = fit_click_model(joined.filter(is_train))
-    out_dir = job_path(spark, "conversion_logistic_regression", os.path.abspath(base))
+    out_dir = job_path(spark, "conversion_logistic_regression", data_version(spark, base))
     model.write().overwrite().save(os.path.join(out_dir, "model"))
     scored = (model.transform(click_features(joined.filter(~is_train)))
               .select("click_id", "label",

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.session import job_path
+from tessera.session import data_version, job_path
 from tessera.sources.tables import read_table
 
 def fit_polynomial(points: DataFrame, degree: int) -> tuple[int, np.ndarray, float]:
@@ -76,7 +76,7 @@ def softmax_digit_classifier(spark: SparkSession, base: str, max_iter: int = 100
     lr = LogisticRegression(family="multinomial", regParam=0.0, maxIter=max_iter, tol=1e-6,
                             featuresCol="features", labelCol="label_d", standardization=False)
     model = lr.fit(train.withColumn("label_d", F.col("label").cast("double")))
-    out = job_path(spark, "softmax_digit_classifier", os.path.abspath(base))
+    out = job_path(spark, "softmax_digit_classifier", data_version(spark, base))
     model.write().overwrite().save(os.path.join(out, "model"))
     probs = vector_to_array("probability")
     scored = model.transform(test).select(

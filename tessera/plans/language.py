@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import word_tokens
 from tessera.operators.ngram import (EOS, NgramModel, adjusted_counts, corpus_tokens, discount_table,
                                      fit_kneser_ney, ngram_counts as count_ngrams, score_tokens)
-from tessera.session import cut_lineage, job_path
+from tessera.session import cut_lineage, data_version, job_path
 from tessera.sources.arpa import read_arpa, write_arpa
 from tessera.sources.tables import read_table
 
@@ -100,7 +100,7 @@ def ngram_lm_training(spark: SparkSession, base: str, order: int = DEFAULT_ORDER
 def ngram_arpa_export(spark: SparkSession, base: str, order: int = 3) -> DataFrame:
     """Write the order-3 model as ARPA text and return the file read back."""
     model = train_model(spark, base, order)
-    path = os.path.join(job_path(spark, "ngram_arpa_export", os.path.abspath(base)), "model.arpa")
+    path = os.path.join(job_path(spark, "ngram_arpa_export", data_version(spark, base)), "model.arpa")
     write_arpa(model, path)
     return read_arpa(spark, path)
 
@@ -204,7 +204,7 @@ def solve_cloze(model: NgramModel, passages: DataFrame, options: DataFrame, keys
     cands = cloze_candidates(passages, options, vocab, model.order - 1)
     scores = (score_tokens(model, cands, ["passage_id", "blank", "letter"], "tokens", bos=False, eos=False)
               .groupBy("passage_id", "blank", "letter").agg(F.sum("score").alias("score")))
-    w = Window.partitionBy("passage_id", "blank").orderBy(F.col("score").desc(), F.col("letter").asc())
+    w = Window.partitionBy("passage_id", "blank").orderBy(F.round("score", 9).desc(), F.col("letter").asc())
     best = scores.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1)
     return (best.join(keys, "passage_id", "left")
             .select("passage_id", "blank", F.col("letter").alias("choice"),
@@ -225,6 +225,6 @@ def cloze_solving(spark: SparkSession, base: str, order: int = 3) -> DataFrame:
     model = train_model(spark, base, order)
     solved = solve_cloze(model, read_table(spark, base, "cloze_passages"),
                          read_table(spark, base, "cloze_options"), read_table(spark, base, "cloze_keys"))
-    out = job_path(spark, "cloze_solving", os.path.abspath(base))
+    out = job_path(spark, "cloze_solving", data_version(spark, base))
     cloze_accuracy(solved).write.mode("overwrite").parquet(os.path.join(out, "accuracy"))
     return solved

@@ -18,7 +18,7 @@ from tessera.operators.neighbors import (co_counts, msd_similarity, pearson_base
 from tessera.operators.ordering import assign_batches, dense_ids, first_per_key, global_positions, quantile_bucket
 from tessera.operators.ratings import (ITEM, RATING, USER, clean_ratings, holdout_split, kfold,
                                        positioned, rating_stats, sample_batches)
-from tessera.session import cut_lineage, job_path
+from tessera.session import cut_lineage, data_version, job_path
 from tessera.sources.tables import read_table
 
 # ------------------------------------------------------------------ SQL
@@ -483,7 +483,7 @@ def ratings_normalize(spark: SparkSession, base: str) -> DataFrame:
     raw = read_table(spark, base, "movie_ratings")
     ids = dense_ids(raw, ITEM, "line_no", start=1, id_col="movie_id")
     table = raw.join(ids, ITEM).select("line_no", USER, "user_name", ITEM, RATING, "movie_id")
-    out = job_path(spark, "ratings_normalize", os.path.abspath(base))
+    out = job_path(spark, "ratings_normalize", data_version(spark, base))
     table = cut_lineage(table)
     table.write.mode("overwrite").option("header", True).csv(os.path.join(out, "ratings"))
     table.select(USER, "movie_id", RATING).write.mode("overwrite").option("header", False) \
@@ -500,7 +500,7 @@ def user_name_lookup(spark: SparkSession, base: str) -> DataFrame:
     raw = read_table(spark, base, "movie_ratings")
     users = user_names(raw).withColumn("user_name", F.regexp_replace("user_name", r"[ \t\n\r\x0b\f]+$", ""))
     bad = F.col(USER).contains(",") | F.col("user_name").contains(",")
-    out = job_path(spark, "user_name_lookup", os.path.abspath(base))
+    out = job_path(spark, "user_name_lookup", data_version(spark, base))
     users.filter(bad).write.mode("overwrite").parquet(os.path.join(out, "rejects"))
     return (users.filter(~bad).groupBy("user_name")
             .agg(F.max_by(USER, "line_no").alias(USER), F.count(F.lit(1)).alias("n_users")))

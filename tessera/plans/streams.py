@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.plans.classify import fit_char_bag
 from tessera.plans.text import dataset_path
-from tessera.session import job_path
+from tessera.session import data_version, job_path
 from tessera.streaming.clicks import run_app_rates_stream
 from tessera.streaming.ratings import run_rating_upserts
 from tessera.streaming.titles import run_title_stream
@@ -28,17 +28,17 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie ORDER BY rated_at DESC NU
 
 def click_stream_app_rates(spark: SparkSession, base: str) -> DataFrame:
     """Per-app clicks, conversions and rate after streaming the whole click log."""
-    return run_app_rates_stream(spark, base, job_path(spark, "click_stream_app_rates", os.path.abspath(base)))
+    return run_app_rates_stream(spark, base, job_path(spark, "click_stream_app_rates", base.rstrip("/")))
 
 
 def rating_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
     """The current ratings table after streaming every rating record."""
-    return run_rating_upserts(spark, base, job_path(spark, "rating_stream_upsert", os.path.abspath(base)))
+    return run_rating_upserts(spark, base, job_path(spark, "rating_stream_upsert", base.rstrip("/")))
 
 
 def title_stream_classification(spark: SparkSession, base: str) -> DataFrame:
     """Predicted label and probability of every accepted title, scored as it streams in."""
     _, model, _ = fit_char_bag(spark, base)
-    params_dir = os.path.join(job_path(spark, "char_bag_classifier", os.path.abspath(base)), "params")
+    params_dir = os.path.join(job_path(spark, "char_bag_classifier", data_version(spark, base)), "params")
     return run_title_stream(spark, base, dataset_path(spark, base), params_dir, model,
-                            job_path(spark, "title_stream_classification", os.path.abspath(base)))
+                            job_path(spark, "title_stream_classification", base.rstrip("/")))

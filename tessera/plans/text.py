@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import char_tokens, clean_title, space_tokens, strip_ascii_space
 from tessera.operators.textprep import (build_vocabulary, encode_tokens, encoder_inputs, index_labels,
                                         split_counts)
-from tessera.session import cut_lineage, job_path
+from tessera.session import cut_lineage, data_version, job_path
 from tessera.sources.tables import read_table
 
 SEQ_LEN = 20
@@ -100,7 +100,7 @@ def clean_titles(titles: DataFrame) -> tuple[DataFrame, DataFrame]:
 def title_clean_tokenize(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned, character-tokenized titles; writes the rejects and a label<TAB>tokens file."""
     accepted, rejects = clean_titles(read_table(spark, base, "news_titles"))
-    out = job_path(spark, "title_clean_tokenize", os.path.abspath(base))
+    out = job_path(spark, "title_clean_tokenize", data_version(spark, base))
     rejects.write.mode("overwrite").parquet(os.path.join(out, "rejects"))
     accepted.select(F.concat_ws("\t", "label", "tokens")).write.mode("overwrite").text(os.path.join(out, "text"))
     return accepted
@@ -144,7 +144,7 @@ def prepare_dataset(accepted: DataFrame, n_valid: int | None = None, n_test: int
 
 
 def dataset_path(spark: SparkSession, base: str) -> str:
-    return job_path(spark, "text_dataset", os.path.abspath(base))
+    return job_path(spark, "text_dataset", data_version(spark, base))
 
 
 def build_text_dataset(spark: SparkSession, base: str) -> TextDataset:

@@ -78,6 +78,34 @@ def job_path(spark: SparkSession, job: str, *parts: str) -> str:
     return os.path.join(checkpoint_root(spark), "tessera", job, tag)
 
 
+def _file_system(spark: SparkSession, path: str):
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path``, in any file system that Spark reads, is a folder."""
+    system, where = _file_system(spark, path)
+    return bool(system.exists(where) and system.getFileStatus(where).isDirectory())
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything was written to the table folder ``path``; failures to look are errors."""
+    system, where = _file_system(spark, path)
+    return bool(system.exists(where)) and any(
+        f.getPath().getName()[0] not in "._" for f in system.listStatus(where))
+
+
+def data_version(spark: SparkSession, base: str) -> str:
+    """The folder of tables and the size and time of each, so that new data gets new job output."""
+    system, where = _file_system(spark, base)
+    tables = []
+    for f in system.listStatus(where):
+        size = system.getContentSummary(f.getPath())
+        tables.append(f"{f.getPath()} {size.getLength()} {size.getFileCount()} {f.getModificationTime()}")
+    return "\n".join([str(where), *sorted(tables)])
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and drop its lineage.
 

@@ -13,6 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tessera.session import is_folder
+
 # Declared schemas of the input tables.
 SCHEMAS: dict[str, T.StructType] = {
     "ad_clicks": T.StructType([
@@ -101,6 +103,6 @@ def read_stream(spark: SparkSession, base: str, name: str, max_files_per_trigger
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     path = table_path(base, name)
-    if os.path.isdir(path):
+    if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base)

@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.operators.joins import broadcast_if_small
+from tessera.session import table_exists
 from tessera.sources.tables import read_stream, read_table
 
 # Record fields in tie-break order after click_id.
@@ -79,9 +80,9 @@ def _track_click(key, frames, state):
     label_i, creative_i = ORDER.index("label"), ORDER.index("creative_id")
     rows = []
     if old is not None and old[label_i] is not None:
-        rows.append((click_id, old[creative_i], -1, -int(old[label_i])))
+        rows.append((click_id, old[creative_i], -1, -int(old[label_i] == 1)))
     if best[label_i] is not None:
-        rows.append((click_id, best[creative_i], 1, int(best[label_i])))
+        rows.append((click_id, best[creative_i], 1, int(best[label_i] == 1)))
     if rows:
         yield pd.DataFrame(rows, columns=[f.name for f in CHANGE_SCHEMA.fields])
 
@@ -93,10 +94,9 @@ def click_changes(clicks: DataFrame) -> DataFrame:
 
 
 def _latest_version(spark: SparkSession, table: str, before: int | None = None):
-    try:
-        versions = spark.read.parquet(table)
-    except Exception:
+    if not table_exists(spark, table):
         return None
+    versions = spark.read.parquet(table)
     if before is not None:
         versions = versions.filter(F.col("batch") < before)
     last = versions.agg(F.max("batch")).first()[0]

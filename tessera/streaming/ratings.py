@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.tables import read_stream
+from tessera.session import table_exists
 
 KEY = ["user_id", "movie"]
 COLUMNS = ["user_id", "movie", "rating", "rated_at", "line_no"]
@@ -34,10 +35,7 @@ def current_ratings(records: DataFrame) -> DataFrame:
 
 
 def _versions(spark: SparkSession, table: str):
-    try:
-        return spark.read.parquet(table)
-    except Exception:
-        return None
+    return spark.read.parquet(table) if table_exists(spark, table) else None
 
 
 def _upsert(table: str):
