@@ -31,8 +31,8 @@ END = np.uint64(1)
 DISCOUNTED = 5
 # Keys that are sent to all tasks.
 FREQUENT = 1_000_000
-BUCKET_BYTES = 32 << 20
-BLOCK_BYTES = 12 << 20
+BUCKET_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 
 def tokens(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
