@@ -29,7 +29,7 @@ from tessera.llm.words import NOT_SPACE, blocks, hash_words, mix
 END = np.uint64(1)
 # Counts up to this one are discounted.
 DISCOUNTED = 5
-# Keys that are sent to all tasks.
+# Keys that are sent to all tasks, at most.
 FREQUENT = 1_000_000
 BUCKET_BYTES = 16 << 20
 BLOCK_BYTES = 8 << 20
@@ -64,10 +64,12 @@ def _count(buckets: int):
                 first, second = np.r_[np.zeros_like(words), before[at]], np.r_[words, found[at]]
                 times = np.r_[times, pair_times].astype(np.int32)
                 bucket = (key % np.uint64(buckets)).astype(np.int64)
-                order = np.argsort(bucket, kind="stable")
+                order = np.lexsort((first, bucket))
                 for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
-                    (a, a_at), (b, b_at) = _coded(first[part]), _coded(second[part])
-                    yield pa.RecordBatch.from_pydict({"bucket": bucket[part[:1]], "first": [a], "first_at": [a_at],
+                    a, a_runs = np.unique(first[part], return_counts=True)
+                    b, b_at = _coded(second[part])
+                    yield pa.RecordBatch.from_pydict({"bucket": bucket[part[:1]], "first": [a.view(np.int64)],
+                                                      "first_runs": [a_runs.astype(np.int32)],
                                                       "second": [b], "second_at": [b_at], "times": [times[part]]})
 
     return count
@@ -75,9 +77,9 @@ def _count(buckets: int):
 
 def _add_up(table: pa.Table) -> pa.Table:
     """The counts of a bucket, and how many words and pairs have each small count (negative ``kind``)."""
-    parts = [[np.array(row[c]) for c in ("first", "first_at", "second", "second_at", "times")]
+    parts = [[np.array(row[c]) for c in ("first", "first_runs", "second", "second_at", "times")]
              for batch in table.to_batches() for row in _rows(batch)]
-    first = np.concatenate([a[i] for a, i, _, _, _ in parts]).view(np.uint64)
+    first = np.concatenate([np.repeat(a, n) for a, n, _, _, _ in parts]).view(np.uint64)
     second = np.concatenate([b[i] for _, _, b, i, _ in parts]).view(np.uint64)
     times = np.concatenate([n for *_, n in parts]).astype(np.int64)
     order = np.lexsort((second, first))
@@ -117,6 +119,11 @@ def _discounted(times: Column, factors: list[float]) -> Column:
     return times * F.when(times <= DISCOUNTED, small).otherwise(1.0)
 
 
+def _level() -> Column:
+    """Counts on a logarithmic scale, 16 levels for each doubling."""
+    return F.floor(F.log2("n") * 16)
+
+
 class Model:
     """The table of keys with ``value`` and ``times``, and the totals that scoring needs."""
 
@@ -124,12 +131,21 @@ class Model:
         self.buckets = buckets
         with tables.scratch(texts.sparkSession, "counts") as folder:
             self._train(texts, buckets, folder)
-        top = self.table.orderBy(F.desc("n"), "key").limit(FREQUENT).select("key", "value", "times").toArrow()
+        top = self.table.filter(_level() >= self._lowest_frequent()).select("key", "value", "times").toArrow()
         order = np.argsort(top["key"].to_numpy())
         self.frequent = tuple(top[c].to_numpy()[order] for c in ("key", "value", "times"))
 
+    def _lowest_frequent(self) -> int:
+        """The lowest level of counts at which no more than ``FREQUENT`` keys lie at or above it."""
+        sizes = self.table.groupBy(_level().alias("level")).count().collect()  # some hundred levels at most
+        if not sizes:
+            return 0
+        levels, counts = zip(*sorted(map(tuple, sizes), reverse=True))
+        kept = int((np.cumsum(counts) <= FREQUENT).sum())
+        return levels[kept - 1] if kept else levels[0] + 1
+
     def _train(self, texts: DataFrame, buckets: int, folder: str) -> None:
-        counted = (texts.select("text").mapInArrow(_count(buckets), "bucket long, first array<long>, first_at array<int>, "
+        counted = (texts.select("text").mapInArrow(_count(buckets), "bucket long, first array<long>, first_runs array<int>, "
                                                    "second array<long>, second_at array<int>, times array<int>")
                    .groupBy("bucket").applyInArrow(_add_up, "kind long, key long, first long, second long, times long"))
         counts = tables.store(counted, "counts", folder)
@@ -243,13 +259,13 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
             .groupBy(F.col("doc").alias("_doc")).agg(*(F.sum(name).alias(name) for name in SUMS)))
     each = {name: F.col(name) / F.col("copies") for name in SUMS}
     new = each["n"] - each["known"]
-    row = F.col("_row")
-    for name, value in (("n_tokens", F.round(each["n"]).cast("long")), ("n_known", F.round(each["known"]).cast("long")),
-                        ("train_tokens", F.lit(model.total).cast("long")),
-                        ("base_score", each["logs"] - new - each["n"] * float(np.log10(model.total + 0.1 * (model.distinct + 1)))),
-                        ("score", each["value"] + new * float(np.log10(model.unseen)))):
-        row = row.withField(name, value)
-    return named.join(sums, "_doc").select(row.alias("_row")).select("_row.*")
+    scores = {"n_tokens": F.round(each["n"]).cast("long"), "n_known": F.round(each["known"]).cast("long"),
+              "train_tokens": F.lit(model.total).cast("long"),
+              "base_score": each["logs"] - new - each["n"] * float(np.log10(model.total + 0.1 * (model.distinct + 1))),
+              "score": each["value"] + new * float(np.log10(model.unseen))}
+    # Single fields, so that a text that nobody asks for does not go through the join.
+    kept = [F.col("_row").getField(name).alias(name) for name in docs.columns if name.lower() not in scores]
+    return named.join(sums, "_doc").select(*kept, *(value.alias(name) for name, value in scores.items()))
 
 
 def lm_scoring(spark: SparkSession, base: str) -> DataFrame:
