@@ -20,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -191,7 +192,7 @@ def _look_up(keys: np.ndarray, rows: np.ndarray, count: int, table: tuple) -> tu
     return np.stack(sums, 1), hit
 
 
-OPEN = "bucket long, docs array<long>, doc_at array<int>, keys array<long>, n_tokens array<long>, sums array<double>"
+OPEN = "bucket long, block long, docs array<long>, doc_at array<int>, keys array<long>, n_tokens array<long>, sums array<double>"
 
 
 SUMS = ("value", "known", "logs", "n", "copies")
@@ -201,6 +202,7 @@ def _ask(shared, buckets: int):
     """The other keys of each block of texts by bucket; the sums over frequent keys go to any bucket."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
         for batch in batches:
             names, text = batch.column(0).to_numpy(), batch.column(1)
             for lo, hi in blocks(text, BLOCK_BYTES):
@@ -208,34 +210,51 @@ def _ask(shared, buckets: int):
                 keys, rows, own = np.r_[found, pairs].view(np.int64), np.r_[rows, rows], names[lo:hi]
                 sums, hit = _look_up(keys, rows, hi - lo, shared.value)
                 none = np.zeros(0, np.int64)
-                parts = [(int(own[0]) % buckets, own, none.astype(np.int32), none, np.bincount(rows, minlength=hi - lo) // 2, sums.ravel())]
+                block += 1
+                parts = [(block % buckets, own, none.astype(np.int32), none, np.bincount(rows, minlength=hi - lo) // 2, sums.ravel())]
                 keys, rows = keys[~hit], rows[~hit]
                 bucket = keys % buckets  # never negative, as in the model's table
                 order = np.argsort(bucket, kind="stable")
                 for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1) if len(order) else []:
                     docs, at = np.unique(rows[part], return_inverse=True)
-                    parts.append((int(bucket[part[0]]), own[docs], at.astype(np.int32), keys[part], none, none.astype(float)))
+                    parts.append((int(bucket[part[0]]), docs, at.astype(np.int32), keys[part], none, none.astype(float)))
                 for part in parts:
                     yield pa.RecordBatch.from_pydict(
-                        {n: [x] for n, x in zip(("bucket", "docs", "doc_at", "keys", "n_tokens", "sums"), part)})
+                        {"block": [block], **{n: [x] for n, x in zip(("bucket", "docs", "doc_at", "keys", "n_tokens", "sums"), part)}}
+                    ).select(["bucket", "block", "docs", "doc_at", "keys", "n_tokens", "sums"])
 
     return ask
 
 
+ANSWERS = "block long, names array<long>, n_tokens array<long>, docs array<int>, sums array<double>"
+
+
 def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
-    """The sums of each text over the keys of one bucket."""
+    """For each block, the sums of its texts over the keys of one bucket; texts are told by their place in the block."""
     order = np.argsort(model["key"].to_numpy()) if len(model) else []
     table = tuple(model[c].to_numpy()[order] for c in ("key", "value", "times")) if len(model) else (np.zeros(0, np.int64),) * 3
-    docs, found = [np.zeros(0, np.int64)], [np.zeros((0, 5))]
+    found = {name: [] for name in ("names", "n_tokens", "docs", "sums")}
     for row in (r for batch in asked.to_batches() for r in _rows(batch)):
-        docs.append(row["docs"])
         if len(row["sums"]):
-            found.append(np.c_[row["sums"].reshape(-1, 3), row["n_tokens"], np.ones(len(row["docs"]))])
+            names, docs, sums = row["docs"], np.arange(len(row["docs"])), row["sums"].reshape(-1, 3)
         else:
             sums, _ = _look_up(row["keys"], row["doc_at"], len(row["docs"]), table)
-            found.append(np.c_[sums, np.zeros((len(sums), 2))])
-    sums = np.concatenate(found)
-    return pa.table({"doc": np.concatenate(docs), **{name: sums[:, i] for i, name in enumerate(SUMS)}})
+            some = sums.any(axis=1)
+            names, docs, sums = row["docs"][:0], row["docs"][some], sums[some]
+        for name, values in zip(found, (names, row["n_tokens"], docs.astype(np.int32), sums.T.ravel())):
+            found[name].append(values)
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.float64())
+    return pa.table({"block": asked["block"], **{n: pa.array(v, pa.list_(k)) for (n, v), k in zip(found.items(), kinds)}})
+
+
+def _of_block(answers: pa.Table) -> pa.Table:
+    """The sums of each text of a block over all buckets."""
+    rows = [r for batch in answers.to_batches() for r in _rows(batch)]
+    own = next(r for r in rows if len(r["names"]))
+    sums = np.zeros((3, len(own["names"])))
+    for row in rows:
+        sums[:, row["docs"]] += row["sums"].reshape(3, -1)
+    return pa.table({"doc": own["names"], **dict(zip(SUMS, (*sums, own["n_tokens"].astype(float), np.ones(len(own["names"])))))})
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -255,7 +274,8 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     asked = named.select("_doc", "_row.text").mapInArrow(_ask(shared, model.buckets), OPEN)
     table = model.table.select(F.pmod("key", F.lit(model.buckets)).alias("bucket"), "key", "value", "times")
     sums = (asked.groupBy("bucket").cogroup(table.groupBy("bucket"))
-            .applyInArrow(_answer, ", ".join(["doc long", *(f"{name} double" for name in SUMS)]))
+            .applyInArrow(_answer, ANSWERS).groupBy("block")
+            .applyInArrow(_of_block, ", ".join(["doc long", *(f"{name} double" for name in SUMS)]))
             .groupBy(F.col("doc").alias("_doc")).agg(*(F.sum(name).alias(name) for name in SUMS)))
     each = {name: F.col(name) / F.col("copies") for name in SUMS}
     new = each["n"] - each["known"]
