@@ -197,12 +197,25 @@ def _layer_norm(x, g, b, eps=1e-12):
     return (x - mu) / np.sqrt(var + eps) * g + b
 
 
-_ERF = np.vectorize(math.erf)
+_ERF_STEP = 1 / 512
+_ERF_GRID = np.array([math.erf(i * _ERF_STEP) for i in range(6 * 512 + 2)])
+
+
+def erf(x):
+    """The error function by cubic Hermite interpolation of a table, within 1e-11."""
+    size = np.minimum(np.abs(x), 6.0)
+    at = (size / _ERF_STEP).astype(np.int64)
+    left = at * _ERF_STEP
+    t = (size - left) / _ERF_STEP
+    slope = 2 / math.sqrt(math.pi) * _ERF_STEP
+    rise, rise_next = slope * np.exp(-left**2), slope * np.exp(-(left + _ERF_STEP) ** 2)
+    y, step = _ERF_GRID[at], _ERF_GRID[at + 1] - _ERF_GRID[at]
+    return np.sign(x) * (y + t * (rise + t * (3 * step - 2 * rise - rise_next + t * (rise + rise_next - 2 * step))))
 
 
 def gelu(x):
-    """Exact GELU, x * Phi(x), with the error function."""
-    return 0.5 * x * (1.0 + _ERF(x / math.sqrt(2.0)))
+    """GELU, x * Phi(x), with the error function."""
+    return 0.5 * x * (1.0 + erf(x / math.sqrt(2.0)))
 
 
 ACTIVATIONS = {"gelu": gelu, "relu": lambda x: np.maximum(x, 0), "tanh": np.tanh, "linear": lambda x: x}

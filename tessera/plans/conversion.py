@@ -200,23 +200,29 @@ CLICK_FEATURES = ("creative_id", "ad_id", "campaign_id", "advertiser_id", "app_i
                   "position_id", "connection_type", "telecom_operator", "click_hour")
 
 
-def fit_click_model(train: DataFrame, num_features: int = 1 << 18, reg: float = 1e-4,
-                    max_iter: int = 50):
+def hash_width(features: DataFrame, slots: int = 8) -> int:
+    """A power of two with at least ``slots`` places for each distinct category, so that few categories meet."""
+    distinct = features.agg(*(F.approx_count_distinct(f"{c}_cat") for c in CLICK_FEATURES)).first()
+    return 1 << max(slots * sum(distinct) - 1, 1).bit_length()
+
+
+def fit_click_model(train: DataFrame, reg: float = 1e-4, max_iter: int = 50):
     """Logistic regression over hashed one-hot categorical features.
 
     Each feature value (null included, as its own category) is hashed into
-    one sparse vector; MLlib fits with distributed L-BFGS, one pass over the
-    data per iteration.
+    one sparse vector, whose width follows the number of categories; MLlib
+    fits with distributed L-BFGS, one pass over the data per iteration.
     """
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import FeatureHasher
 
+    features = click_features(train)
     hasher = FeatureHasher(inputCols=[f"{c}_cat" for c in CLICK_FEATURES], outputCol="features",
-                           numFeatures=num_features)
+                           numFeatures=hash_width(features))
     lr = LogisticRegression(featuresCol="features", labelCol="label_d", regParam=reg,
                             elasticNetParam=0.0, maxIter=max_iter, standardization=False)
-    return Pipeline(stages=[hasher, lr]).fit(click_features(train))
+    return Pipeline(stages=[hasher, lr]).fit(features)
 
 
 def click_features(df: DataFrame) -> DataFrame:

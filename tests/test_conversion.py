@@ -1,3 +1,4 @@
+import numpy as np
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,3 +59,10 @@ def test_click_log_ingest_is_idempotent(spark, small_dir):
                         WHERE (label IS NULL OR label IN (0, 1))
                           AND (conversion_time IS NULL OR conversion_time >= click_time)""", small_dir)
     assert len(rows1) == n[0][0]
+
+
+def test_click_model_beats_the_mean(spark, mid_dir):
+    rows = conv.conversion_logistic_regression(spark, mid_dir).select("label", "p_convert").toPandas()
+    mean = rows["label"].mean()
+    loss = -(rows["label"] * np.log(rows["p_convert"]) + (1 - rows["label"]) * np.log(1 - rows["p_convert"])).mean()
+    assert loss < -(mean * np.log(mean) + (1 - mean) * np.log(1 - mean))
