@@ -133,8 +133,7 @@ class Model:
         with tables.scratch(texts.sparkSession, "counts") as folder:
             self._train(texts, buckets, folder)
         top = self.table.filter(_level() >= self._lowest_frequent()).select("key", "value", "times").toArrow()
-        order = np.argsort(top["key"].to_numpy())
-        self.frequent = tuple(top[c].to_numpy()[order] for c in ("key", "value", "times"))
+        self.frequent = _indexed(top)
 
     def _lowest_frequent(self) -> int:
         """The lowest level of counts at which no more than ``FREQUENT`` keys lie at or above it."""
@@ -180,11 +179,35 @@ class Model:
             "model")
 
 
+def _indexed(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """``key``, ``value`` and ``times`` in the order of the keys, and the place of the first key with each prefix.
+
+    Keys are evenly spread hashes and there are more prefixes than keys, so few keys share a prefix.
+    """
+    key, value, times = (table[c].to_numpy() for c in ("key", "value", "times"))
+    order = np.argsort(key)
+    key, bits = key[order], len(key).bit_length() + 1
+    first = np.searchsorted(key >> (64 - bits), np.arange(-(1 << bits - 1), 1 << bits - 1))
+    return key, value[order], times[order], np.minimum(first, len(key) - 1).astype(np.int32)
+
+
+def _find(keys: np.ndarray, known: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of each key in ``known``, and whether it is there."""
+    if not len(known):
+        return np.zeros(len(keys), np.int32), np.zeros(len(keys), bool)
+    at = first[(keys >> (65 - len(first).bit_length())) + len(first) // 2]
+    behind = np.flatnonzero(known[at] < keys)
+    while len(behind):
+        behind = behind[at[behind] < len(known) - 1]
+        at[behind] += 1
+        behind = behind[known[at[behind]] < keys[behind]]
+    return at, known[at] == keys
+
+
 def _look_up(keys: np.ndarray, rows: np.ndarray, count: int, table: tuple) -> tuple[np.ndarray, np.ndarray]:
     """Per row: the sums of values, of known words and of their logarithms; and which keys were found."""
-    known, value, times = table
-    at = np.minimum(np.searchsorted(known, keys), max(len(known) - 1, 0))
-    hit = known[at] == keys if len(known) else np.zeros(len(keys), bool)
+    known, value, times, first = table
+    at, hit = _find(keys, known, first)
     at, rows = at[hit], rows[hit]
     word = times[at] > 0
     sums = [np.bincount(rows, value[at], count), np.bincount(rows[word], minlength=count).astype(float),
@@ -231,8 +254,7 @@ ANSWERS = "block long, names array<long>, n_tokens array<long>, docs array<int>,
 
 def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
     """For each block, the sums of its texts over the keys of one bucket; texts are told by their place in the block."""
-    order = np.argsort(model["key"].to_numpy()) if len(model) else []
-    table = tuple(model[c].to_numpy()[order] for c in ("key", "value", "times")) if len(model) else (np.zeros(0, np.int64),) * 3
+    table = _indexed(model)
     found = {name: [] for name in ("names", "n_tokens", "docs", "sums")}
     for row in (r for batch in asked.to_batches() for r in _rows(batch)):
         if len(row["sums"]):
