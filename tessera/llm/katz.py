@@ -34,6 +34,8 @@ DISCOUNTED = 5
 FREQUENT = 1_000_000
 BUCKET_BYTES = 16 << 20
 BLOCK_BYTES = 8 << 20
+# Counting takes more memory for each byte of text than scoring does.
+COUNT_BYTES = 6 << 20
 
 
 def tokens(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -50,21 +52,26 @@ def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return distinct.view(np.int64), place.astype(np.int32)
 
 
+def _distinct(text: pa.Array) -> tuple[np.ndarray, ...]:
+    """Key, first word, second word and count of each distinct word and pair; a word is a pair after 0."""
+    found, pairs, _ = tokens(text)
+    keys, at, pair_times = np.unique(pairs, return_index=True, return_counts=True)
+    del pairs
+    words, times = np.unique(found, return_counts=True)
+    first = np.r_[np.zeros_like(words), np.where(at > 0, found[at - 1], END)]
+    return np.r_[words, keys], first, np.r_[words, found[at]], np.r_[times, pair_times].astype(np.int32)
+
+
 def _count(buckets: int):
-    """Counts of words and pairs in each block of texts, a row per bucket; a word is a pair after 0."""
+    """Counts of words and pairs in each block of texts, a row per bucket."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text = batch.column(0)
-            for lo, hi in blocks(text, BLOCK_BYTES):
-                found, pairs, _ = tokens(text[lo:hi])
-                before = np.r_[END, found[:-1]]
-                words, times = np.unique(found, return_counts=True)
-                keys, at, pair_times = np.unique(pairs, return_index=True, return_counts=True)
-                key = np.r_[words, keys]
-                first, second = np.r_[np.zeros_like(words), before[at]], np.r_[words, found[at]]
-                times = np.r_[times, pair_times].astype(np.int32)
+            for lo, hi in blocks(text, COUNT_BYTES):
+                key, first, second, times = _distinct(text[lo:hi])
                 bucket = (key % np.uint64(buckets)).astype(np.int64)
+                del key
                 order = np.lexsort((first, bucket))
                 for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                     a, a_runs = np.unique(first[part], return_counts=True)
