@@ -186,3 +186,13 @@ def test_katz_scores_and_counts(spark):
     counts = collections.Counter(w for t in texts for w in [*(t or "").split(), "</s>"])
     assert model.total == sum(counts.values())
     assert all(np.isfinite(r["score"]) and r["score"] < 0 for r in got.values())
+
+
+@pytest.mark.parametrize("size", [0, 1, 2, 7, 3000])
+def test_keys_are_found_by_prefix(size):
+    rnd, ends = np.random.default_rng(size), np.array([-2**63, 2**63 - 1, 0, 1, -1])
+    keys = np.unique(np.r_[ends, rnd.integers(-2**63, 2**63 - 1, size)])[:size]
+    known, value, _, first = katz._indexed(katz.pa.table({"key": rnd.permutation(keys), "value": np.zeros(size), "times": np.zeros(size, int)}))
+    asked = np.r_[keys, ends, rnd.integers(-2**63, 2**63 - 1, 500)]
+    at, hit = katz._find(asked, known, first)
+    assert (hit == np.isin(asked, keys)).all() and (known[at[hit]] == asked[hit]).all() and len(value) == size
