@@ -6,15 +6,23 @@ an empty bin takes the value of a bin that a hash of (bin, try) picks, until a
 filled one is met.  Runs of bins form bands.  Sets that share a band value are a
 bucket, and a bucket links its members to one centre only, so pairs grow with
 the bucket, not with its square.  Further rounds pick other centres for members
-that are still apart.  Every pair is confirmed on the full sets.
+that are still apart.
+
+This joins most groups, but a member may be like others than the centres.  So
+sets whose buckets still hold several groups are compared by their rarest
+shingles: two sets that are alike enough share one of them, and where it stands
+in either set bounds how many more they can share.  Every pair is confirmed on
+the full sets.
 """
 
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +33,8 @@ from tessera.llm.words import NOT_SPACE, Words, blocks, hash_words, mix, windows
 BANDS, BAND_BINS = 32, 4
 # Rounds of centres within the buckets.
 ROUNDS = 4
+# Shingles are counted in this many slots (as a power of two) to tell rare ones from common ones.
+SLOT_BITS = 18
 
 
 def shingle_sets(text: pa.Array, n: int) -> Words:
@@ -111,6 +121,59 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
             .filter(100 * F.col("shared") >= similarity * (F.col("total") - F.col("shared"))).select("a", "b"))
 
 
+def _slot(shingles: np.ndarray) -> np.ndarray:
+    return (shingles.view(np.uint64) >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+
+
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total = np.zeros(1 << SLOT_BITS, np.int64)
+    for batch in batches:
+        total += np.bincount(_slot(batch.column(0).flatten().to_numpy()), minlength=len(total))
+    slot = np.flatnonzero(total)
+    yield pa.RecordBatch.from_pydict({"slot": slot, "times": total[slot]})
+
+
+def _rarest(shared, similarity: int):
+    """The rarest shingles of each set, rarest first: so many that every set alike enough has one of them."""
+
+    def rarest(shingles: pa.Array) -> pa.Array:
+        hashes = shingles.flatten().to_numpy()
+        sizes = pc.list_value_length(shingles).to_numpy(zero_copy_only=False).astype(np.int64)
+        order = np.lexsort((hashes, shared.value[_slot(hashes)], np.repeat(np.arange(len(sizes)), sizes)))
+        kept = np.minimum(sizes, sizes - (similarity * sizes + 99) // 100 + 1)
+        place = np.arange(len(order)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return pa.ListArray.from_arrays(pa.array(np.r_[0, np.cumsum(kept)], pa.int32()),
+                                        pa.array(hashes[order][place < np.repeat(kept, sizes)]))
+
+    return F.arrow_udf(rarest, "array<long>")
+
+
+def _pairs_apart(sets: DataFrame, similarity: int) -> DataFrame:
+    """All pairs (a, b) of ``sets`` with different labels that may reach ``similarity``.
+
+    Pairs within a label are never formed: of each pair, one set at least is
+    outside the label that most sets with the shingle have.
+    """
+    spark = sets.sparkSession
+    times = np.zeros(1 << SLOT_BITS, np.int64)
+    slots = sets.select("shingles").mapInArrow(_slot_counts, "slot long, times long").groupBy("slot").agg(F.sum("times").alias("times"))
+    slots = slots.toArrow()
+    times[slots["slot"].to_numpy()] = slots["times"].to_numpy()
+    rarest = _rarest(spark.sparkContext.broadcast(times), similarity)
+    rare = tables.store(sets.select("id", "label", F.size("shingles").cast("long").alias("n"), rarest("shingles").alias("rarest")), "rarest")
+    each = rare.select("id", "label", "n", F.posexplode("rarest").alias("place", "shingle"))
+    mixed = (each.groupBy("shingle", "label").agg(F.count(F.lit(1)).alias("sets"))
+             .groupBy("shingle").agg(F.max_by("label", "sets").alias("main"), F.count(F.lit(1)).alias("labels"))
+             .filter("labels > 1").select("shingle", "main"))
+    shared = tables.store(each.join(mixed, "shingle").select(
+        "shingle", "id", "label", (F.col("n") - F.col("place")).alias("left"), "n", (F.col("label") != F.col("main")).alias("apart")), "shared")
+    x, y = shared.filter("apart").alias("x"), shared.alias("y")
+    # At the first shingle that two sets share, no more can follow than either has left.
+    reach = (100 + similarity) * F.least("x.left", "y.left") >= similarity * (F.col("x.n") + F.col("y.n"))
+    return (x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.label") != F.col("y.label")) & reach)
+            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs``.
 
@@ -156,6 +219,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: int = 8
         labels = (members.select("id").distinct().join(stars, "id", "left")
                   .withColumn("label", F.coalesce("label", "id")))
 
+    # The two members of a bucket of two have met in the first round.
+    unsettled = (members.join(labels, "id").groupBy("bucket")
+                 .agg(F.count(F.lit(1)).alias("size"), F.min("label").alias("least"), F.max("label").alias("most"))
+                 .filter("size > 2 and least < most").select("bucket"))
+    apart = members.join(unsettled, "bucket").select("id").distinct().join(labels, "id")
+    pairs = _pairs_apart(tables.store(sets.join(apart, "id"), "apart"), similarity)
+    if tested is not None:
+        pairs = pairs.join(tested, ["a", "b"], "left_anti")
+    found = tables.store(_confirmed(tables.store(pairs, "pairs"), sets, similarity), "links")
+    if not found.isEmpty():
+        stars = connected_components(found if stars is None else found.union(stars.select("id", "label")))
+
     # Equal sets, and rows that repeat an id, join what the representatives were linked to.
     own = same.join(classes.select(F.col("digest").alias("_digest"), "id"), "_digest").filter("doc_id != id")
     ties = own.select(F.col("id").alias("a"), F.col("doc_id").alias("b")).distinct()

@@ -75,6 +75,13 @@ def test_near_duplicates_match_all_pairs(spark):
         assert r["component_id"] == label.get(r["doc_id"])
 
 
+def test_members_of_a_large_family_are_linked_through_few_others(spark):
+    shared = [f"s{i}" for i in range(100)]
+    texts = [" ".join([*shared, *(f"own{i}x{j}" for j in range(3 if i in (211, 307) else 20))]) for i in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r["component_id"] for r in near_dedup.near_duplicates(docs, 1).collect()} == {0}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(90, 91), (90, 90)], "a long, b long")
     got = {r["id"]: r["label"] for r in components.connected_components(links).collect()}
