@@ -3,8 +3,7 @@
 A text is its words and one end mark, which also stands before the first word.
 A pair's probability is its Good-Turing discounted share after its first word;
 what the discounts leave goes to other words by their own probability, times a
-weight that makes all words add up to one.  Pairs seen once leave their whole
-share to backoff.
+weight that makes all words add up to one.
 
 The log-probability of a text is a sum over its words and pairs: each word adds
 its own log-probability and its backoff weight, and each known pair adds what
@@ -97,12 +96,11 @@ def _add_up(table: pa.Table) -> pa.Table:
     kind = np.where(first == 0, 1, 2)
     key = np.where(first == 0, second, mix(first * np.uint64(0x9E3779B97F4A7C15) + second))
     small = [(-k, r, int(((kind == k) & (times == r)).sum())) for k in (1, 2) for r in range(1, DISCOUNTED + 2)]
-    kept = (kind == 1) | (times > 1)
     zeros = np.zeros(len(small), np.int64)
-    return pa.table({"kind": np.r_[kind[kept], [k for k, _, _ in small]],
-                     "key": np.r_[key[kept].view(np.int64), zeros], "first": np.r_[first[kept].view(np.int64), zeros],
-                     "second": np.r_[second[kept].view(np.int64), [r for _, r, _ in small]],
-                     "times": np.r_[times[kept], [n for _, _, n in small]]})
+    return pa.table({"kind": np.r_[kind, [k for k, _, _ in small]],
+                     "key": np.r_[key.view(np.int64), zeros], "first": np.r_[first.view(np.int64), zeros],
+                     "second": np.r_[second.view(np.int64), [r for _, r, _ in small]],
+                     "times": np.r_[times, [n for _, _, n in small]]})
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:

@@ -195,6 +195,13 @@ def test_katz_scores_and_counts(spark):
     assert all(np.isfinite(r["score"]) and r["score"] < 0 for r in got.values())
 
 
+def test_pairs_seen_once_are_in_the_model(spark):
+    texts = ["a b a b a b", "a c b", "c a"]
+    model = katz.Model(spark.createDataFrame([(t,) for t in texts], "text string"), 2)
+    known = {r["key"] for r in model.table.collect()}
+    assert known == {int(k) for part in katz.tokens(katz.pa.array(texts))[:2] for k in part.view(np.int64)}
+
+
 @pytest.mark.parametrize("size", [0, 1, 2, 7, 3000])
 def test_keys_are_found_by_prefix(size):
     rnd, ends = np.random.default_rng(size), np.array([-2**63, 2**63 - 1, 0, 1, -1])
