@@ -175,6 +175,17 @@ def test_languages_and_toxicity_on_held_out_texts(spark):
     assert all((scores[i] >= 0.5) == (i % 5 == 0) for i in range(140, 200)) and 0 <= scores[900] < 0.5
 
 
+def test_long_texts_in_a_language_without_labels_are_rejected(spark):
+    rnd = random.Random(5)
+    # Made-up languages: each has its own words over the same letters.
+    words = {k: ["".join(rnd.choices("aeioulnrstkmd", k=rnd.randint(2, 7))) for _ in range(150)] for k in ("aa", "bb", "cc")}
+    rows = [(i, " ".join(rnd.choices(words[k], k=rnd.choice([60, 600]))), k) for i in range(450) for k in [("aa", "bb", "cc")[i % 3]]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r["doc_id"]: r["rejected"] for r in language_id.identify(docs.drop("lang"), docs.filter("lang != 'cc' and doc_id < 300")).collect()}
+    assert all(found[i] for i, _, k in rows if k == "cc")
+    assert sum(found[i] for i, _, k in rows if k != "cc") <= 6
+
+
 def test_katz_scores_and_counts(spark):
     words = [*"abcdef"]
     rnd = random.Random(6)
