@@ -31,14 +31,14 @@ HITS_DDL = "n_words long, spans array<long>, items array<string>"
 class WindowSet:
     """The windows of some benchmark items, by length, ready for lookups."""
 
-    def __init__(self, items: list[tuple[str, str]]):
+    def __init__(self, items: list[tuple[str | None, str]]):
         found: dict[int, dict[tuple, set[str]]] = defaultdict(lambda: defaultdict(set))
         words = hash_words(pa.array([text for _, text in items], pa.string()), ALPHANUMERIC)
         for (name, _), a, b in zip(items, words.first, words.first[1:]):
             own = words.hashes[a:b].tolist()
             n = min(len(own), WINDOW)
             for i in range(len(own) - n + 1 if n else 0):
-                found[n][tuple(own[i:i + n])].add(name)
+                found[n][tuple(own[i:i + n])].update([] if name is None else [name])
         self.lengths = {}
         for n, by_words in found.items():
             exact = np.array(list(by_words), np.uint64).reshape(-1, n)
@@ -81,7 +81,7 @@ def _scan(known):
             words = hash_words(text[lo:hi], ALPHANUMERIC)
             spans, items = defaultdict(list), defaultdict(set)
             for i, row in enumerate(before[lo:hi].to_pylist()):
-                if row and row["items"]:
+                if row and row["spans"]:
                     spans[i].append(np.array(row["spans"]).reshape(-1, 2))
                     items[i].update(row["items"])
             for n, at, window, owners in known.value.search(words):
@@ -105,10 +105,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, set_bytes: int = SET_BY
     lists the matching ``item_id`` values as strings, sorted.  ``benchmark`` may
     be of any size: it is cut into sets of about ``set_bytes``, and each further
     set is one more pass over the documents.  Null texts and texts without words
-    have no hits; items without an id or without words are left out.
+    have no hits; items without words are left out, and those without an id are hit
+    but add no name to ``items``.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").dropna()
+    items = benchmark.select(F.col("item_id").cast("string").alias("item"), "text").dropna(subset=["text"])
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     passes = size // set_bytes + 1
     marked = docs.withColumn("hits", F.lit(None).cast(f"struct<{HITS_DDL.replace(' ', ':').replace(',:', ',')}>"))

@@ -49,6 +49,14 @@ def test_passages_are_found_whatever_the_set_size(spark, set_bytes):
     assert {r["doc_id"]: r["text"] for r in cut.collect()}[1] == "x  y"
 
 
+@pytest.mark.parametrize("set_bytes", [1 << 20, 20])
+def test_benchmark_items_without_an_id_are_hit(spark, set_bytes):
+    benchmark = spark.createDataFrame([(None, "an item without id"), (2, "another one here")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "x an item without id"), (2, "another one here")], "doc_id long, text string")
+    got = {r["doc_id"]: (r["hits"]["spans"], r["hits"]["items"]) for r in decontaminate.find_passages(docs, benchmark, set_bytes).collect()}
+    assert got == {1: ([1, 5], []), 2: ([0, 3], ["2"])}
+
+
 def test_near_duplicates_match_all_pairs(spark):
     rnd = random.Random(3)
     base = [[rnd.choice("abcdefghijklmnopqrstuvwxyz") * rnd.randint(1, 3) for _ in range(60)] for _ in range(12)]
