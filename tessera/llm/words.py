@@ -89,16 +89,25 @@ def blocks(column: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int
         start = end
 
 
-def hash_words(column: pa.Array, word_bytes: np.ndarray) -> Words:
-    """Hash every word of a text column."""
-    data, first = utf8(column)
-    inside = word_bytes[data]
-    edge = np.zeros(len(data) + 1, bool)
+def runs(inside: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of marked bytes begins and ends; none goes on from one row, at ``first``, to the next."""
+    edge = np.zeros(len(inside) + 1, bool)
     edge[first] = True
     begins, ends = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1] | edge[1:-1]
     ends[:-1] &= ~inside[1:] | edge[1:-1]
-    begins, ends = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    return np.flatnonzero(begins), np.flatnonzero(ends) + 1
+
+
+def hash_words(column: pa.Array, word_bytes: np.ndarray) -> Words:
+    """Hash every word of a text column."""
+    data, first = utf8(column)
+    begins, ends = runs(word_bytes[data], first)
+    return Words(hash_runs(data, begins, ends), np.searchsorted(begins, first))
+
+
+def hash_runs(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash the bytes between each begin and end; A-Z count as a-z."""
     hashes = np.empty(len(begins), np.uint64)
     lo = 0
     while lo < len(begins):
@@ -111,7 +120,7 @@ def hash_words(column: pa.Array, word_bytes: np.ndarray) -> Words:
         b, e = begins[lo:hi] - at, ends[lo:hi] - at
         hashes[lo:hi] = (sums[e] - sums[b]) * down[b]
         lo = hi
-    return Words(mix(hashes), np.searchsorted(begins, first))
+    return mix(hashes)
 
 
 def windows(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
