@@ -10,12 +10,11 @@ made in the second half only, so no walk starts at the root that all words share
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm import tables
@@ -23,8 +22,6 @@ from tessera.llm.words import blocks, hash_runs, mix, powers, runs, utf8
 
 BLOCK_BYTES = 6 << 20
 LEAST_LETTERS, LEAST_COUNT = 5, 3
-# One in so many pairs of document and word has a letter taken out.
-DAMAGED = 97
 # Words from this length on, of which running text has hardly any, are compared by what is left without each letter.
 LONG = 48
 
@@ -32,76 +29,41 @@ _byte = np.arange(256, dtype=np.uint8)
 _LOWER = np.where((_byte >= 65) & (_byte <= 90), _byte + 32, _byte).astype(np.uint8)
 _LETTER = (_LOWER >= 97) & (_LOWER <= 122)
 _LATIN = 0xC3  # the first of the two bytes of U+00C0 to U+00FF, and of no other character
-_CRC = np.array([zlib.crc32(bytes([i]), 0xFFFFFFFF) ^ 0xFFFFFFFF for i in range(256)], np.uint32)
 
 
-def _checksums(names: list[str], rows: np.ndarray, lengths: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """CRC-32 of ``<name>:<word>`` for each word, from that of the word alone.
-
-    Checksums are linear: that of two joined parts is the first one's, moved on
-    by the length of the second, plus the second one's.
-    """
-    state = np.array([zlib.crc32(f"{name}:".encode()) for name in names], np.uint32)
-    out, order = words.copy(), np.argsort(lengths, kind="stable")
-    bounds = np.searchsorted(lengths[order], np.arange(lengths.max() + 2))
-    for lo, hi in zip(bounds, bounds[1:]):
-        some = order[lo:hi]
-        out[some] ^= state[rows[some]]
-        state = _CRC[state & 0xFF] ^ (state >> np.uint32(8))
-    return out
-
-
-def _count_block(names: list[str], text: pa.Array, damaged: int) -> dict[str, int]:
-    """Occurrences of each word, with the letters taken out that ``damaged`` asks for."""
-    data, first = utf8(text)
-    data = _LOWER[data]
+def letter_runs(data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each longest run of Latin letters begins and ends in the bytes of some texts."""
     inside = _LETTER[data] | (data == _LATIN)
     inside[1:] |= data[:-1] == _LATIN
-    begins, ends = runs(inside, first)
-    if not len(begins):
-        return {}
-    _, at, which, times = np.unique(hash_runs(data, begins, ends), return_index=True, return_inverse=True, return_counts=True)
-    raw = data.tobytes()
-    found = [raw[a:b] for a, b in zip(begins[at].tolist(), ends[at].tolist())]
-    words = [w.decode() for w in found]
-    counts = dict(zip(words, times.tolist()))
-    if damaged:
-        sums = np.array([zlib.crc32(w) for w in found], np.uint32)[which]
-        sums = _checksums(names, np.searchsorted(first, begins, "right") - 1, ends - begins, sums)
-        hit = np.flatnonzero(sums % damaged == 0)
-        for i, crc in zip(which[hit].tolist(), sums[hit].tolist()):
-            word = words[i]
-            cut = crc % len(word)
-            counts[word] -= 1
-            rest = word[:cut] + word[cut + 1:]
-            counts[rest] = counts.get(rest, 0) + 1
-    return counts
-
-
-def _counter(damaged: int, least_letters: int):
+    return runs(inside, first)
+
+
+def _counter(least_letters: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            names, text = batch.column(0), batch.column(1)
+            text = batch.column(0)
             for lo, hi in blocks(text, BLOCK_BYTES):
-                found = _count_block(names[lo:hi].to_pylist(), text[lo:hi], damaged)
-                kept = [(w, n) for w, n in found.items() if n and len(w) >= least_letters]
-                if kept:
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*kept)], ["word", "n"])
+                data, first = utf8(text[lo:hi])
+                data = _LOWER[data]
+                begins, ends = letter_runs(data, first)
+                long_enough = ends - begins >= least_letters
+                begins, ends = begins[long_enough], ends[long_enough]
+                _, at, times = np.unique(hash_runs(data, begins, ends), return_index=True, return_counts=True)
+                raw = data.tobytes()
+                words = [raw[a:b].decode() for a, b in zip(begins[at].tolist(), ends[at].tolist())]
+                yield pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(times)], ["word", "n"])
 
     return count
 
 
-def count_words(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT, damaged: int = 0) -> DataFrame:
-    """``word`` and occurrences ``n`` of the frequent words of all whole texts.
+def count_words(docs: DataFrame, least_letters: int = LEAST_LETTERS, least_count: int = LEAST_COUNT) -> DataFrame:
+    """``word`` and occurrences ``n`` of the words of all whole texts that are long and frequent enough.
 
     A word is a longest run of Latin letters (A-Z, a-z, U+00C0 to U+00FF); A-Z
-    count as a-z.  With ``damaged`` = k, one in k pairs of document and word, told
-    by a checksum of both, has one letter taken out, which plants variants of
-    known origin.  A null text has no words; a null id counts as an empty one.
+    count as a-z.  ``docs`` has ``text``; a null text has no words, and repeated rows count.
     """
-    rows = docs.select(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).alias("doc_id"), "text")
-    return (rows.mapInArrow(_counter(damaged, least_letters), "word string, n long")
-            .groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count))
+    counts = docs.select("text").mapInArrow(_counter(least_letters), "word string, n long")
+    return counts.filter(F.char_length("word") >= least_letters).groupBy("word").agg(F.sum("n").alias("n")).filter(F.col("n") >= least_count)
 
 
 def _letter(key: str, position: Column | str) -> Column:
@@ -228,7 +190,6 @@ def spelling_groups(words: DataFrame, long: int = LONG) -> DataFrame:
     return found.join(ways.select("word", "root"), "word", "left").withColumn("root", F.coalesce("root", "word"))
 
 
-def spelling_variants(spark: SparkSession, base: str) -> DataFrame:
-    """Frequent words of all documents, with the spelling that each one is a variant of."""
-    words = count_words(tables.read(spark, base, "documents").select("doc_id", "text"), damaged=DAMAGED)
-    return spelling_groups(tables.store(words, "words")).select("word", "form", "root", "n", "n_near", "form_n")
+def spelling_variants(docs: DataFrame) -> DataFrame:
+    """Frequent words of all texts, with the spelling that each one is a variant of."""
+    return spelling_groups(tables.store(count_words(docs), "words")).select("word", "form", "root", "n", "n_near", "form_n")

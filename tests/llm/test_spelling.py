@@ -3,7 +3,6 @@
 import collections
 import random
 import re
-import zlib
 
 import pytest
 
@@ -12,17 +11,8 @@ from tessera.llm import spelling
 LOWER = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
 
 
-def counted(docs, damaged):
-    counts = collections.Counter()
-    for name, text in docs:
-        for run in re.findall("[A-Za-z\u00c0-\u00ff]+", text or ""):
-            word = run.translate(LOWER)
-            crc = zlib.crc32(f"{'' if name is None else name}:{word}".encode())
-            if damaged and crc % damaged == 0:
-                cut = crc % len(word)
-                word = word[:cut] + word[cut + 1:]
-            counts[word] += 1
-    return counts
+def counted(texts):
+    return collections.Counter(run.translate(LOWER) for text in texts for run in re.findall("[A-Za-z\u00c0-\u00ff]+", text or ""))
 
 
 def one_edit(a, b):
@@ -54,20 +44,19 @@ def made_up(seed, n):
     rng = random.Random(seed)
     words = ["".join(rng.choices("abÀé", k=rng.randint(1, 9))) for _ in range(250)]
     marks = [" ", "\n", "9", "\u00a1", "\u0100", "\u4e2d", "-"]
-    return [(i, "".join(w + rng.choice(marks) for w in rng.choices(words, range(1, 251), k=60))) for i in range(n)]
+    return ["".join(w + rng.choice(marks) for w in rng.choices(words, range(1, 251), k=60)) for _ in range(n)]
 
 
-@pytest.mark.parametrize("damaged", [0, 7])
-def test_counts_match_plain_python(spark, damaged):
-    docs = [*made_up(1, 60), (None, "Zebra zebra ZEBRA"), (60, None), (61, ""), (61, "Ünder ünder \u00ff" + "a" * 70_000), (61, "end")]
-    rows = spelling.count_words(spark.createDataFrame(docs, "doc_id long, text string"), 3, 2, damaged).collect()
-    want = {w: n for w, n in counted(docs, damaged).items() if len(w) >= 3 and n >= 2}
+def test_counts_match_plain_python(spark):
+    texts = [*made_up(1, 60), "Zebra zebra ZEBRA", None, "", "Ünder ünder \u00ff" + "a" * 70_000, "end", "end"]
+    rows = spelling.count_words(spark.createDataFrame([(t, 1, 2) for t in texts], "text string, n long, word long"), 3, 2).collect()
+    want = {w: n for w, n in counted(texts).items() if len(w) >= 3 and n >= 2}
     assert {r["word"]: r["n"] for r in rows} == want
 
 
 @pytest.mark.parametrize("long", [48, 6])
 def test_groups_match_plain_python(spark, long):
-    counts = {w: n for w, n in counted(made_up(2, 80), 0).items() if len(w) >= 4}
+    counts = {w: n for w, n in counted(made_up(2, 80)).items() if len(w) >= 4}
     counts |= {"x" * 60: 9, "x" * 61: 4, "x" * 30 + "y" + "x" * 29: 2, "x" * 47: 1, "x" * 48: 2}
     rows = spelling.spelling_groups(spark.createDataFrame(list(counts.items()), "word string, n long"), long).collect()
     got = {r["word"]: (r["form"], r["root"], r["n"], r["n_near"], r["form_n"]) for r in rows}
@@ -75,5 +64,4 @@ def test_groups_match_plain_python(spark, long):
 
 
 def test_no_documents(spark):
-    docs = spark.createDataFrame([], "doc_id long, text string")
-    assert spelling.spelling_groups(spelling.count_words(docs)).count() == 0
+    assert spelling.spelling_variants(spark.createDataFrame([], "text string")).count() == 0
