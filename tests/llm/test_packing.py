@@ -52,7 +52,7 @@ def test_pieces_fill_sequences_without_gaps(spark, group):
     free = []
     packing.best_fit(partial, range(len(partial)), [0] * len(partial), free, 64)
     mixed = sum(any(length < 64 for _, length in parts) for parts in sequences.values())
-    assert mixed <= len(free) * (1 if group > len(partial) else 1.05)
+    assert mixed <= len(free) + len(partial) // group  # rounding costs each group one sequence at most
 
 
 def test_evolved_plans_beat_best_fit():
