@@ -11,7 +11,9 @@ broadcast.
 A model is an object with ``init(rng) -> dict`` of arrays and
 ``loss_grad(params, batch) -> (loss, n_correct, grads)`` plus
 ``logits(params, batch)``; a batch is a dict of NumPy arrays built from
-the input columns.
+the input columns.  ``dtype`` may name the precision of training.  A model may
+also update parameters in place, such as running statistics, and give no
+gradient for them; they are averaged like the others.
 """
 
 from __future__ import annotations
@@ -60,7 +62,7 @@ def _flatten(params: dict[str, np.ndarray]):
 def local_epoch(model, columns: dict[str, str], lr: float, batch_size: int, seed: int, bparams):
     """The per-partition step: Adam over the partition's rows from the broadcast parameters."""
     def run(frames):
-        params = {k: v.copy() for k, v in bparams.value.items()}
+        params = {k: v.astype(getattr(model, "dtype", np.float64)) for k, v in bparams.value.items()}
         m = {k: np.zeros_like(v) for k, v in params.items()}
         s = {k: np.zeros_like(v) for k, v in params.items()}
         t, rows, loss_sum, correct = 0, 0, 0.0, 0
@@ -187,6 +189,9 @@ def load_params(spark, path: str, epoch: int | None = None) -> dict[str, np.ndar
     return {r["name"]: np.asarray(r["values"], dtype=np.float64).reshape(r["shape"]) for r in df.collect()}
 
 
-def latest_epoch(spark, path: str) -> int | None:
-    """The largest saved epoch under ``path``, or None when nothing is saved."""
-    return spark.read.parquet(path).agg(F.max("epoch")).first()[0] if table_exists(spark, path) else None
+def latest_epoch(spark, path: str, epochs: int | None = None) -> int | None:
+    """The largest saved epoch under ``path``, of the first ``epochs`` if given, or None when nothing is saved."""
+    if not table_exists(spark, path):
+        return None
+    saved = spark.read.parquet(path).select("epoch")
+    return (saved if epochs is None else saved.filter(F.col("epoch") < epochs)).agg(F.max("epoch")).first()[0]

@@ -12,9 +12,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.plans.classify import fit_char_bag
+from tessera.plans.classify import char_bag_path, fit_char_bag
 from tessera.plans.text import dataset_path
-from tessera.session import data_version, job_path
+from tessera.session import job_path
 from tessera.streaming.clicks import run_app_rates_stream
 from tessera.streaming.ratings import run_rating_upserts
 from tessera.streaming.titles import run_title_stream
@@ -39,6 +39,6 @@ def rating_stream_upsert(spark: SparkSession, base: str) -> DataFrame:
 def title_stream_classification(spark: SparkSession, base: str) -> DataFrame:
     """Predicted label and probability of every accepted title, scored as it streams in."""
     _, model, _ = fit_char_bag(spark, base)
-    params_dir = os.path.join(job_path(spark, "char_bag_classifier", data_version(spark, base)), "params")
+    params_dir = os.path.join(char_bag_path(spark, base), "params")
     return run_title_stream(spark, base, dataset_path(spark, base), params_dir, model,
                             job_path(spark, "title_stream_classification", base.rstrip("/")))

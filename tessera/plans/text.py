@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import char_tokens, clean_title, space_tokens, strip_ascii_space
 from tessera.operators.textprep import (build_vocabulary, encode_tokens, encoder_inputs, index_labels,
                                         split_counts)
-from tessera.session import cut_lineage, data_version, job_path
+from tessera.session import cut_lineage, data_version, fit_path, is_finished, job_path
 from tessera.sources.tables import read_table
 
 SEQ_LEN = 20
@@ -144,15 +144,15 @@ def prepare_dataset(accepted: DataFrame, n_valid: int | None = None, n_test: int
 
 
 def dataset_path(spark: SparkSession, base: str) -> str:
-    return job_path(spark, "text_dataset", data_version(spark, base))
+    return fit_path(spark, "text_dataset", base)
 
 
 def build_text_dataset(spark: SparkSession, base: str) -> TextDataset:
-    """Prepare and store the encoded title dataset; return it as stored."""
-    accepted, _ = clean_titles(read_table(spark, base, "news_titles"))
-    ds = prepare_dataset(accepted)
+    """The encoded title dataset as stored; it is prepared once for the same tables."""
     path = dataset_path(spark, base)
-    ds.save(path)
+    if not is_finished(spark, os.path.join(path, "labels")):  # the last table that is written
+        accepted, _ = clean_titles(read_table(spark, base, "news_titles"))
+        prepare_dataset(accepted).save(path)
     return TextDataset.load(spark, path)
 
 

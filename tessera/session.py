@@ -96,6 +96,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         f.getPath().getName()[0] not in "._" for f in system.listStatus(where))
 
 
+def is_finished(spark: SparkSession, path: str) -> bool:
+    """Whether a job has written the whole table folder ``path``."""
+    system, where = _file_system(spark, os.path.join(path, "_SUCCESS"))
+    return bool(system.exists(where))
+
+
 def data_version(spark: SparkSession, base: str) -> str:
     """The folder of tables and the size and time of each, so that new data gets new job output."""
     system, where = _file_system(spark, base)
@@ -106,6 +112,19 @@ def data_version(spark: SparkSession, base: str) -> str:
     return "\n".join([str(where), *sorted(tables)])
 
 
+# Raised when fits come to mean something else, so that no job goes on from what older code saved.
+FIT_VERSION = 2
+
+
+def fit_path(spark: SparkSession, job: str, base: str, **settings) -> str:
+    """The folder of a fitted model, named by the tables, the settings and the version of the code.
+
+    A rerun finds the fit of its own settings and can go on from it; the
+    number of passes is no setting, as a fit is saved after each.
+    """
+    return job_path(spark, job, data_version(spark, base), f"{FIT_VERSION} {sorted(settings.items())}")
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialize ``df`` in the shared checkpoint folder and drop its lineage.
 
