@@ -1,11 +1,11 @@
 """BPE encoding and decoding of whole texts, exactly as the ``tokenizers`` library does.
 
-Where a tokenizer drops white space, the words between ASCII white space are
-encoded once and remembered.  Longer unsplit text is encoded as a tree: halves,
-and halves of them, are encoded in parallel; around each join a window is
-encoded again, and grows until a token on either side agrees exactly.  A BPE
-sequence is right if each pair of neighbours is, so one shared token on either
-side is enough to splice the three parts.
+A long text is encoded as a tree: halves, and halves of them, are encoded on
+their own; around each join a window is encoded again, and grows until a token
+on either side agrees exactly.  A BPE sequence is right if each pair of
+neighbours is, so one shared token on either side is enough to splice the three
+parts.  Where a tokenizer drops white space, the words between ASCII white space
+are encoded once and remembered, and the parts are joined word by word.
 """
 
 from __future__ import annotations
@@ -13,25 +13,28 @@ from __future__ import annotations
 import os
 import re
 from array import array
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from tessera.llm import tables
 from tessera.llm.words import blocks
 
 TOKENIZER = "word_bpe_49k.json"
-# Unsplit text over this many characters is encoded in parts.
+# Text over this many characters is encoded in parts.
 PIECE = 4096
 MARGIN = 64
 # Words, and their parts, remembered before each memory is emptied.
 MEMORY, PART_MEMORY = 300_000, 600_000
 BLOCK_BYTES = 1 << 20
 
+WORD = re.compile("[^ \t-\r]+")
 # Words of Latin letters, and the marks that may follow them.
 LETTERS = [chr(i) for i in (*range(65, 91), *range(97, 123), *range(192, 215), *range(216, 247), *range(248, 256)) if i != 223]
 MARKS = [chr(i) for i in range(33, 127) if not chr(i).isalnum()]
@@ -98,6 +101,20 @@ def encode_tree(tokenizer: Tokenizer, text: str, piece: int = PIECE) -> np.ndarr
     return parts[0].ids
 
 
+class WordTokens:
+    """Stands in for a tokenizer: numbers of whole words as tokens, for a text whose words are encoded one by one."""
+
+    def __init__(self) -> None:
+        self.numbers: dict[str, int] = {}
+
+    def encode(self, text: str, add_special_tokens: bool = False) -> SimpleNamespace:
+        found = [(m[0], m.span()) for m in WORD.finditer(text)]
+        return SimpleNamespace(ids=[self.numbers.setdefault(w, len(self.numbers)) for w, _ in found], offsets=[s for _, s in found])
+
+    def encode_batch(self, texts: list[str], add_special_tokens: bool = False) -> list[SimpleNamespace]:
+        return [self.encode(t) for t in texts]
+
+
 class Codec:
     """A tokenizer file ready to encode and decode blocks of texts."""
 
@@ -142,11 +159,20 @@ class Codec:
         return [np.array(next(found).ids if len(x) <= PIECE else encode_tree(self.tokenizer, x), "<u4").tobytes()
                 for x in texts]
 
+    def _words(self, text: str) -> list[bytes]:
+        """The words of a text; those of a long one come from its parts."""
+        if len(text) <= PIECE:
+            return text.encode().split()
+        words = WordTokens()
+        order = encode_tree(words, text)
+        known = [w.encode() for w in words.numbers]
+        return [known[i] for i in order.tolist()]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if not self.drops_space:
             return self._encode_all(texts)
-        split = [x.encode().split() for x in texts]
+        split = [self._words(x) for x in texts]
         new = list(set().union(*split).difference(self.words))
         if len(self.words) + len(new) > MEMORY:
             self.words.clear()
@@ -185,37 +211,34 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
 
 
-def encode(tokenizer: str):
-    """A column function from text to token ids, as little-endian unsigned 32-bit integers; null is empty."""
-
-    def ids(text: pa.Array) -> pa.Array:
-        own = codec(tokenizer)
-        return pa.array([x for lo, hi in blocks(text, BLOCK_BYTES) for x in own.encode([t or "" for t in text[lo:hi].to_pylist()])],
-                        pa.binary())
-
-    return F.arrow_udf(ids, "binary")
-
-
-def decode(tokenizer: str):
-    """A column function from the ids that ``encode`` gives to text; null is empty."""
-
-    def text(ids: pa.Array) -> pa.Array:
+def _coded(tokenizer: str, names: list[str], decoded: bool):
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(tokenizer)
-        return pa.array([own.decode(x or b"") for x in ids.to_pylist()], pa.string())
+        for batch in batches:
+            text = batch.column("text")
+            for lo, hi in blocks(text, BLOCK_BYTES):  # few texts are held as ids and again as text at once
+                ids = own.encode([t or "" for t in text[lo:hi].to_pylist()])
+                new = {"ids": pa.array(ids, pa.binary()), "n_tokens": pa.array([len(x) // 4 for x in ids], pa.int64())}
+                if decoded:
+                    new["decoded"] = pa.array([own.decode(x) for x in ids], pa.string())
+                kept = [batch.column(n)[lo:hi] for n in names]
+                yield pa.RecordBatch.from_arrays([*kept, *new.values()], [*names, *new])
 
-    return F.arrow_udf(text, "string")
+    return code
 
 
-def encode_documents(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """``docs`` with ``ids``, ``n_tokens`` and ``decoded`` for each whole ``text``.
+def encode_documents(docs: DataFrame, tokenizer: str | None = None, decoded: bool = True) -> DataFrame:
+    """``docs`` with ``ids``, ``n_tokens`` and, if asked for, ``decoded`` for each whole ``text``.
 
-    ``tokenizer`` is a file that every executor can read; columns of these names
-    are replaced.  A null or empty text has no ids and decodes to an empty text.
+    ``ids`` are little-endian unsigned 32-bit integers.  ``tokenizer`` is a file that
+    every executor can read; columns of these names are replaced.  A null or
+    empty text has no ids and decodes to an empty text.
     """
-    path = tokenizer or default_tokenizer()
-    return (docs.withColumn("ids", encode(path)("text"))
-            .withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
-            .withColumn("decoded", decode(path)("ids")))
+    new = {"ids": T.BinaryType(), "n_tokens": T.LongType()} | ({"decoded": T.StringType()} if decoded else {})
+    kept = [f for f in docs.schema.fields if f.name.lower() not in ("ids", "n_tokens", "decoded")]
+    schema = T.StructType([*kept, *(T.StructField(name, kind) for name, kind in new.items())])
+    names = [f.name for f in kept]
+    return docs.select(*names).mapInArrow(_coded(tokenizer or default_tokenizer(), names, decoded), schema)
 
 
 def bpe_encoding(spark: SparkSession, base: str) -> DataFrame:

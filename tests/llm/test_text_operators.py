@@ -229,3 +229,13 @@ def test_keys_are_found_by_prefix(size):
     asked = np.r_[keys, ends, rnd.integers(-2**63, 2**63 - 1, 500)]
     at, hit = katz._find(asked, known, first)
     assert (hit == np.isin(asked, keys)).all() and (known[at[hit]] == asked[hit]).all() and len(value) == size
+
+
+def test_long_texts_are_joined_from_parts():
+    own = bpe.codec(bpe.default_tokenizer())
+    rng = random.Random(8)
+    words = ["The", "naïve", "x" * 200, "end.", "don't", "é", "9", "(a)", "中文"]
+    texts = ["".join(rng.choice(words) + rng.choice([" ", "\n", "  ", "\t"]) for _ in range(n)) for n in (300, 2000, 9000)] + ["ab" * 9000 + " c"]
+    want = own.tokenizer.encode_batch(texts, add_special_tokens=False)
+    assert min(map(len, texts)) > bpe.PIECE
+    assert [np.frombuffer(x, "<u4").tolist() for x in own.encode(texts)] == [w.ids for w in want]
