@@ -38,7 +38,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, base: str) -> DataF
 
 def encoded(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Each document's token ids, as little-endian unsigned 32-bit integers, and their number."""
-    return encode_documents(docs).select("doc_id", "n_tokens", "ids")
+    return encode_documents(docs, decoded=False).select("doc_id", "n_tokens", "ids")
 
 
 STAGES = [
