@@ -108,8 +108,13 @@ class WordTokens:
         self.numbers: dict[str, int] = {}
 
     def encode(self, text: str, add_special_tokens: bool = False) -> SimpleNamespace:
-        found = [(m[0], m.span()) for m in WORD.finditer(text)]
-        return SimpleNamespace(ids=[self.numbers.setdefault(w, len(self.numbers)) for w, _ in found], offsets=[s for _, s in found])
+        words = WORD.findall(text)
+        for word in set(words).difference(self.numbers):
+            self.numbers[word] = len(self.numbers)
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
+        edges = np.diff(np.r_[False, (codes != 32) & ((codes < 9) | (codes > 13)), False].view(np.int8))
+        return SimpleNamespace(ids=np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words)),
+                               offsets=np.flatnonzero(edges).reshape(-1, 2))
 
     def encode_batch(self, texts: list[str], add_special_tokens: bool = False) -> list[SimpleNamespace]:
         return [self.encode(t) for t in texts]
