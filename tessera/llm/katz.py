@@ -8,22 +8,27 @@ weight that makes all words add up to one.
 The log-probability of a text is a sum over its words and pairs: each word adds
 its own log-probability and its backoff weight, and each known pair adds what
 takes it from there to the pair's probability.  So the model is one table of
-keys and values, cut into buckets by key.  Tasks look up the most frequent keys
-in a broadcast table of fixed size and send the rest to the keys' buckets, where
-no key is frequent enough to make a bucket large.
+keys and values, cut into buckets by key, with a file for each.  Counts stay in
+arrays of a bucket from the texts to that file, and only what is known of single
+words is joined to them.  Tasks look up the most frequent keys in a broadcast
+table of fixed size and send the rest to the keys' buckets, where no key is
+frequent enough to make a bucket large.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import tables
+from tessera.llm.files import create, open_file
 from tessera.llm.words import NOT_SPACE, blocks, hash_words, mix
 
 END = np.uint64(1)
@@ -69,7 +74,7 @@ def _count(buckets: int):
             text = batch.column(0)
             for lo, hi in blocks(text, COUNT_BYTES):
                 key, first, second, times = _distinct(text[lo:hi])
-                bucket = (key % np.uint64(buckets)).astype(np.int64)
+                bucket = key.view(np.int64) % buckets
                 del key
                 order = np.lexsort((first, bucket))
                 for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
@@ -82,8 +87,20 @@ def _count(buckets: int):
     return count
 
 
+def _level(times: np.ndarray) -> np.ndarray:
+    """Counts on a logarithmic scale, 16 levels for each doubling."""
+    return np.floor(np.log2(times) * 16).astype(np.int64)
+
+
+COUNTS = ("bucket long, words array<long>, word_times array<long>, first array<long>, first_runs array<int>, "
+          "second array<long>, second_at array<int>, times array<long>, small array<long>, levels array<long>")
+
+
 def _add_up(table: pa.Table) -> pa.Table:
-    """The counts of a bucket, and how many words and pairs have each small count (negative ``kind``)."""
+    """The counts of a bucket in one row: its words, and its pairs in the order of their first words.
+
+    ``small`` is how many words and how many pairs have each small count, ``levels`` how many of both each level of counts.
+    """
     parts = [[np.array(row[c]) for c in ("first", "first_runs", "second", "second_at", "times")]
              for batch in table.to_batches() for row in _rows(batch)]
     first = np.concatenate([np.repeat(a, n) for a, n, _, _, _ in parts]).view(np.uint64)
@@ -93,14 +110,13 @@ def _add_up(table: pa.Table) -> pa.Table:
     first, second = first[order], second[order]
     new = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
     first, second, times = first[new], second[new], np.add.reduceat(times[order], new)
-    kind = np.where(first == 0, 1, 2)
-    key = np.where(first == 0, second, mix(first * np.uint64(0x9E3779B97F4A7C15) + second))
-    small = [(-k, r, int(((kind == k) & (times == r)).sum())) for k in (1, 2) for r in range(1, DISCOUNTED + 2)]
-    zeros = np.zeros(len(small), np.int64)
-    return pa.table({"kind": np.r_[kind, [k for k, _, _ in small]],
-                     "key": np.r_[key.view(np.int64), zeros], "first": np.r_[first.view(np.int64), zeros],
-                     "second": np.r_[second.view(np.int64), [r for _, r, _ in small]],
-                     "times": np.r_[times, [n for _, _, n in small]]})
+    word = int(np.searchsorted(first, 1))  # a word is a pair after 0
+    small = [np.bincount(np.minimum(t, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2] for t in (times[:word], times[word:])]
+    a, a_runs = np.unique(first[word:], return_counts=True)
+    b, b_at = _coded(second[word:])
+    row = {"words": second[:word].view(np.int64), "word_times": times[:word], "first": a.view(np.int64), "first_runs": a_runs.astype(np.int32),
+           "second": b, "second_at": b_at, "times": times[word:], "small": np.concatenate(small), "levels": np.bincount(_level(times))}
+    return pa.table({"bucket": table["bucket"][:1], **{name: [value] for name, value in row.items()}})
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
@@ -125,72 +141,113 @@ def _discounted(times: Column, factors: list[float]) -> Column:
     return times * F.when(times <= DISCOUNTED, small).otherwise(1.0)
 
 
-def _level() -> Column:
-    """Counts on a logarithmic scale, 16 levels for each doubling."""
-    return F.floor(F.log2("n") * 16)
+def _discounted_pairs(row: dict[str, np.ndarray], factors: list[float]) -> np.ndarray:
+    return row["times"] * np.r_[0.0, factors, 1.0][np.minimum(row["times"], DISCOUNTED + 1)]
+
+
+def _of(words: np.ndarray, table: pa.Table, *columns: str) -> list[np.ndarray]:
+    """Columns of ``table`` for each of ``words``, all of which it has."""
+    known = table["key"].to_numpy()
+    order = np.argsort(known)
+    at = order[np.searchsorted(known, words, sorter=order)]
+    return [table[c].to_numpy()[at] for c in columns]
+
+
+def _after(factors: list[float]):
+    def sums(counts: pa.Table, words: pa.Table) -> pa.Table:
+        """For each first word of a bucket's pairs: their discounted count, and the probability of their second words alone."""
+        row = next(_rows(counts.to_batches()[0]))
+        (alone,), place = _of(row["second"], words, "p"), np.repeat(np.arange(len(row["first"])), row["first_runs"])
+        return pa.table({"key": row["first"], "seen": np.bincount(place, _discounted_pairs(row, factors), len(row["first"])),
+                         "covered": np.bincount(place, alone[row["second_at"]], len(row["first"]))})
+
+    return sums
+
+
+MODEL = "bucket long, uri string, top_key array<long>, top_value array<double>, top_times array<long>"
+
+
+def _write_bucket(folder: str, factors: list[float], least: int):
+    def write(counts: pa.Table, words: pa.Table) -> pa.Table:
+        """Write the keys of a bucket with their values to a file; those with counts of a level from ``least`` on are also returned."""
+        row = next(_rows(counts.to_batches()[0]))
+        own, = _of(row["words"], words, "value")
+        (alone,), (share,) = _of(row["second"], words, "p"), _of(row["first"], words, "share")
+        first = np.repeat(row["first"], row["first_runs"]).view(np.uint64)
+        pairs = mix(first * np.uint64(0x9E3779B97F4A7C15) + row["second"][row["second_at"]].view(np.uint64)).view(np.int64)
+        value = np.log10(_discounted_pairs(row, factors)) + np.repeat(share, row["first_runs"]) - np.log10(alone)[row["second_at"]]
+        key, value = np.r_[row["words"], pairs], np.r_[own, value]
+        times = np.r_[row["word_times"], np.zeros(len(pairs), np.int64)]
+        top = _level(np.r_[row["word_times"], row["times"]]) >= least
+        order = np.argsort(key)
+        # A retried task writes a file of its own; the stored list names those that count.
+        uri = f"{folder}/{uuid.uuid4().hex}.parquet"
+        with create(uri) as out:
+            pq.write_table(pa.table({"key": key[order], "value": value[order].astype(np.float32), "times": times[order]}), out,
+                           use_dictionary=["times"], column_encoding={"key": "DELTA_BINARY_PACKED", "value": "PLAIN"})
+        return pa.table({"bucket": counts["bucket"], "uri": [uri], "top_key": [key[top]], "top_value": [value[top]], "top_times": [times[top]]})
+
+    return write
 
 
 class Model:
-    """The table of keys with ``value`` and ``times``, and the totals that scoring needs."""
+    """Keys with their values in a file per bucket, the most frequent ones at hand, and the totals that scoring needs."""
 
-    def __init__(self, texts: DataFrame, buckets: int):
+    def __init__(self, texts: DataFrame, buckets: int, folder: str):
         self.buckets = buckets
-        with tables.scratch(texts.sparkSession, "counts") as folder:
-            self._train(texts, buckets, folder)
-        top = self.table.filter(_level() >= self._lowest_frequent()).select("key", "value", "times").toArrow()
-        self.frequent = _indexed(top)
-
-    def _lowest_frequent(self) -> int:
-        """The lowest level of counts at which no more than ``FREQUENT`` keys lie at or above it."""
-        sizes = self.table.groupBy(_level().alias("level")).count().collect()  # some hundred levels at most
-        if not sizes:
-            return 0
-        levels, counts = zip(*sorted(map(tuple, sizes), reverse=True))
-        kept = int((np.cumsum(counts) <= FREQUENT).sum())
-        return levels[kept - 1] if kept else levels[0] + 1
-
-    def _train(self, texts: DataFrame, buckets: int, folder: str) -> None:
+        with tables.scratch(texts.sparkSession, "counts") as counts:
+            self.files = self._train(texts, buckets, counts, folder)
+        top = self.files.select(F.explode(F.arrays_zip("top_key", "top_value", "top_times")).alias("x")).select("x.*").toArrow()
+        self.frequent = _indexed(*(top[i].to_numpy() for i in range(3)))
+
+    def _train(self, texts: DataFrame, buckets: int, scratch: str, folder: str) -> DataFrame:
         counted = (texts.select("text").mapInArrow(_count(buckets), "bucket long, first array<long>, first_runs array<int>, "
                                                    "second array<long>, second_at array<int>, times array<int>")
-                   .groupBy("bucket").applyInArrow(_add_up, "kind long, key long, first long, second long, times long"))
-        counts = tables.store(counted, "counts", folder)
-        small = {(r["kind"], r["second"]): r["n"] for r in
-                 counts.filter("kind < 0").groupBy("kind", "second").agg(F.sum("times").alias("n")).collect()}
-        words = counts.filter("kind = 1").select("key", "times")
+                   .groupBy("bucket").applyInArrow(_add_up, COUNTS))
+        counts = tables.store(counted, "counts", scratch)
+
+        def sums(name: str) -> dict[int, int]:
+            """The sum over all buckets at each place of a short array."""
+            return dict(counts.select(F.posexplode(name)).groupBy("pos").agg(F.sum("col")).toPandas().itertuples(index=False, name=None))
+
+        small, levels = sums("small"), sums("levels")
+        of_words, of_pairs = (good_turing({r: small.get(at + r - 1, 0) for r in range(1, DISCOUNTED + 2)}) for at in (0, DISCOUNTED + 1))
+        # The lowest level of counts at which no more than FREQUENT keys lie at or above it.
+        kept, least = 0, max(levels, default=-1) + 1
+        while least and kept + levels[least - 1] <= FREQUENT:
+            least -= 1
+            kept += levels[least]
+        words = counts.select(F.explode(F.arrays_zip("words", "word_times")).alias("x")).select(F.col("x.words").alias("key"), F.col("x.word_times").alias("times"))
         total, self.distinct = words.agg(F.sum("times"), F.count(F.lit(1))).first()
         self.total = total or 0
-        of_words, of_pairs = ([*good_turing({r: small.get((-k, r), 0) for r in range(1, DISCOUNTED + 2)})] for k in (1, 2))
         mass = words.agg(F.sum(_discounted(F.col("times"), of_words))).first()[0] or 1.0
         # The share of new words is that of words seen once, as one more word.
-        self.unseen = max(small.get((-1, 1), 0), 1) / (self.total + 1)
+        self.unseen = max(small.get(0, 0), 1) / (self.total + 1)
         words = words.withColumn("p", _discounted(F.col("times"), of_words) / mass * (1 - self.unseen))
-        pairs = (counts.filter("kind = 2").select(F.col("key").alias("pair"), "first", "second", F.col("times").alias("n"))
-                 .join(words.select(F.col("key").alias("second"), F.col("p").alias("alone")), "second"))
-        pairs = tables.store(pairs.withColumn("left", _discounted(F.col("n"), of_pairs)), "pairs", folder)
-        after = pairs.groupBy(F.col("first").alias("key")).agg(F.sum("left").alias("seen"), F.sum("alone").alias("covered"))
+
+        def with_words(names: list[str], known: DataFrame) -> DataFrame:
+            """What is known of each word that a bucket's arrays name."""
+            return counts.select(F.col("bucket").alias("of"), F.explode(F.array_distinct(F.concat(*names))).alias("key")).join(known, "key").groupBy("of")
+
+        grouped = counts.groupBy("bucket")
+        after = (grouped.cogroup(with_words(["second"], words.select("key", "p"))).applyInArrow(_after(of_pairs), "key long, seen double, covered double")
+                 .groupBy("key").agg(F.sum("seen").alias("seen"), F.sum("covered").alias("covered")))
         # At least one count in all after a word goes to backoff.
         most = F.col("times") * F.col("times") / (F.col("times") + 1)
-        words = tables.store(
-            words.join(after, "key", "left").withColumn("scale", F.least(F.lit(1.0), most / F.col("seen")))
-            .withColumn("weight", F.coalesce((1 - F.col("scale") * F.col("seen") / F.col("times")) / (1 - F.col("covered")), F.lit(1.0))),
-            "words", folder)
-        given = words.select(F.col("key").alias("first"), "times", "scale", "weight")
-        together = F.col("scale") * F.col("left") / F.col("times")
-        known = pairs.join(given, "first").select(
-            F.col("pair").alias("key"), F.log10(together / F.col("weight") / F.col("alone")).alias("value"),
-            F.lit(0).cast("long").alias("times"), "n")
-        self.table = tables.store(
-            words.select("key", F.log10(F.col("p") * F.col("weight")).alias("value"), "times", F.col("times").alias("n")).union(known),
-            "model")
-
-
-def _indexed(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """``key``, ``value`` and ``times`` in the order of the keys, and the place of the first key with each prefix.
+        words = words.join(after, "key", "left").withColumn("scale", F.least(F.lit(1.0), most / F.col("seen")))
+        weight = F.coalesce((1 - F.col("scale") * F.col("seen") / F.col("times")) / (1 - F.col("covered")), F.lit(1.0))
+        words = tables.store(words.select("key", "p", F.log10(F.col("p") * weight).alias("value"),
+                                          F.log10(F.col("scale") / F.col("times") / weight).alias("share")), "words", scratch)
+        return tables.store(grouped.cogroup(with_words(["words", "first", "second"], words))
+                            .applyInArrow(_write_bucket(folder, of_pairs, least), MODEL), "model", folder)
+
+
+def _indexed(key: np.ndarray, value: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The same in the order of the keys, and the place of the first key with each prefix.
 
     Keys are evenly spread hashes and there are more prefixes than keys, so few keys share a prefix.
     """
-    key, value, times = (table[c].to_numpy() for c in ("key", "value", "times"))
-    order = np.argsort(key)
+    order = np.argsort(key, kind="stable")
     key, bits = key[order], len(key).bit_length() + 1
     first = np.searchsorted(key >> (64 - bits), np.arange(-(1 << bits - 1), 1 << bits - 1))
     return key, value[order], times[order], np.minimum(first, len(key) - 1).astype(np.int32)
@@ -257,9 +314,12 @@ def _ask(shared, buckets: int):
 ANSWERS = "block long, names array<long>, n_tokens array<long>, docs array<int>, sums array<double>"
 
 
-def _answer(asked: pa.Table, model: pa.Table) -> pa.Table:
+def _answer(asked: pa.Table, files: pa.Table) -> pa.Table:
     """For each block, the sums of its texts over the keys of one bucket; texts are told by their place in the block."""
-    table = _indexed(model)
+    table = _indexed(*(np.zeros(0, kind) for kind in (np.int64, np.float32, np.int64)))
+    if len(files):
+        with open_file(files["uri"][0].as_py()) as file:
+            table = _indexed(*(c.to_numpy() for c in pq.read_table(file).columns))
     found = {name: [] for name in ("names", "n_tokens", "docs", "sums")}
     for row in (r for batch in asked.to_batches() for r in _rows(batch)):
         if len(row["sums"]):
@@ -293,17 +353,19 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     has only the end mark.  ``docs`` has ``doc_id`` and ``text``; other columns
     pass through, and columns with the new names are replaced.
     """
+    spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    model = Model(training, size // BUCKET_BYTES + 1)
-    shared = docs.sparkSession.sparkContext.broadcast(model.frequent)
     # Equal rows have one name and equal sums, which are divided by their number.
     named = docs.select(F.struct("*").alias("_row"), F.xxhash64("doc_id", "text").alias("_doc"))
-    asked = named.select("_doc", "_row.text").mapInArrow(_ask(shared, model.buckets), OPEN)
-    table = model.table.select(F.pmod("key", F.lit(model.buckets)).alias("bucket"), "key", "value", "times")
-    sums = (asked.groupBy("bucket").cogroup(table.groupBy("bucket"))
-            .applyInArrow(_answer, ANSWERS).groupBy("block")
-            .applyInArrow(_of_block, ", ".join(["doc long", *(f"{name} double" for name in SUMS)]))
-            .groupBy(F.col("doc").alias("_doc")).agg(*(F.sum(name).alias(name) for name in SUMS)))
+    with tables.scratch(spark, "katz") as folder:
+        model = Model(training, size // BUCKET_BYTES + 1, folder)
+        shared = spark.sparkContext.broadcast(model.frequent)
+        asked = named.select("_doc", "_row.text").mapInArrow(_ask(shared, model.buckets), OPEN)
+        sums = (asked.groupBy("bucket").cogroup(model.files.select("bucket", "uri").groupBy("bucket"))
+                .applyInArrow(_answer, ANSWERS).groupBy("block")
+                .applyInArrow(_of_block, ", ".join(["doc long", *(f"{name} double" for name in SUMS)]))
+                .groupBy(F.col("doc").alias("_doc")).agg(*(F.sum(name).alias(name) for name in SUMS)))
+        sums = tables.store(sums, "text-scores")
     each = {name: F.col(name) / F.col("copies") for name in SUMS}
     new = each["n"] - each["known"]
     scores = {"n_tokens": F.round(each["n"]).cast("long"), "n_known": F.round(each["known"]).cast("long"),

@@ -194,38 +194,67 @@ def test_long_texts_in_a_language_without_labels_are_rejected(spark):
     assert sum(found[i] for i, _, k in rows if k != "cc") <= 6
 
 
-def test_katz_scores_and_counts(spark):
-    words = [*"abcdef"]
+def plain_katz(texts):
+    """A function from a text to its log10 probability, with the model written out for single words and pairs."""
+    sequences = [[*(t or "").translate(LOWER).split(), "</s>"] for t in texts]
+    words = collections.Counter(w for s in sequences for w in s)
+    pairs = collections.Counter(p for s in sequences for p in zip(["</s>", *s], s))
+    total = sum(words.values())
+
+    def discounted(counts):
+        factors = katz.good_turing(collections.Counter(counts.values()))
+        return {k: n * factors[n - 1] if n <= len(factors) else n for k, n in counts.items()}
+
+    left, unseen = discounted(words), max(list(words.values()).count(1), 1) / (total + 1)
+    alone = {w: x / sum(left.values()) * (1 - unseen) for w, x in left.items()}
+    kept, after = discounted(pairs), {}
+    for w, n in words.items():
+        seen = {b: x for (a, b), x in kept.items() if a == w}
+        scale = min(1, n * n / (n + 1) / sum(seen.values())) if seen else 0
+        after[w] = {b: x * scale / n for b, x in seen.items()}, (1 - scale * sum(seen.values()) / n) / (1 - sum(alone[b] for b in seen))
+
+    def probability(before, word):
+        known, weight = after.get(before, ({}, 1))
+        return known.get(word) or weight * alone.get(word, unseen)
+
+    return words, alone, unseen, probability, lambda text: sum(
+        np.log10(probability(a, b)) for s in [[*(text or "").translate(LOWER).split(), "</s>"]] for a, b in zip(["</s>", *s], s))
+
+
+@pytest.mark.parametrize(("bucket_bytes", "frequent"), [(16 << 20, 1_000_000), (300, 5), (300, 0)])
+def test_katz_scores_match_plain_python(spark, monkeypatch, bucket_bytes, frequent):
+    monkeypatch.setattr(katz, "BUCKET_BYTES", bucket_bytes)
+    monkeypatch.setattr(katz, "FREQUENT", frequent)
     rnd = random.Random(6)
-    texts = [" ".join(rnd.choice(words[:rnd.randint(2, 6)]) for _ in range(12)) for _ in range(60)] + [None]
-    training = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
-    asked = [(0, "a"), *((i + 1, f"a {w}") for i, w in enumerate([*words, "new"])), (20, None)]
-    got = {r["doc_id"]: r for r in katz.score_texts(spark.createDataFrame(asked, "doc_id long, text string"), training).collect()}
-    assert got[20]["n_tokens"] == 1 and got[7]["n_known"] == 2
-    model = katz.Model(training, 3)
-    rows = {r["key"]: (r["value"], r["times"]) for r in model.table.collect()}
-    found, pairs, _ = katz.tokens(katz.pa.array([f"a {w}" for w in words]))
-    single, after = found.view(np.int64).reshape(-1, 3), pairs.view(np.int64).reshape(-1, 3)
-    # A word's value holds its own weight; the weight of "a" follows from all pairs that begin with it.
-    end_pair = int(katz.tokens(katz.pa.array(["a"]))[1].view(np.int64)[1])
-    assert {int(k) for k in [*after[:, 1], end_pair]} & set(rows) and all(int(k) in rows for k in single[:, 1])
-    counts = collections.Counter(w for t in texts for w in [*(t or "").split(), "</s>"])
-    assert model.total == sum(counts.values())
-    assert all(np.isfinite(r["score"]) and r["score"] < 0 for r in got.values())
-
-
-def test_pairs_seen_once_are_in_the_model(spark):
-    texts = ["a b a b a b", "a c b", "c a"]
-    model = katz.Model(spark.createDataFrame([(t,) for t in texts], "text string"), 2)
-    known = {r["key"] for r in model.table.collect()}
-    assert known == {int(k) for part in katz.tokens(katz.pa.array(texts))[:2] for k in part.view(np.int64)}
+    names = [f"W{i}" for i in range(40)]
+    texts = [" ".join(rnd.choices(names, range(1, 41), k=rnd.randint(0, 14))) for _ in range(60)] + [None, "once only", "once only"]
+    words, alone, unseen, probability, score = plain_katz(texts)
+    for before in ["</s>", "w39", "w0", "only"]:  # all known words and a new one share the probability after each word
+        assert sum(probability(before, w) for w in [*alone, None]) == pytest.approx(1)
+    asked = [*texts, "W1 new W39 new", "", "W39 " * 5000]
+    rows = [(i, t, "clash") for i, t in enumerate(asked)]
+    got = katz.score_texts(spark.createDataFrame([*rows, rows[3]], "doc_id long, text string, score string"),
+                           spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert len(got) == len(rows) + 1
+    for r in got:
+        tokens = [*(asked[r["doc_id"]] or "").lower().split(), "</s>"]
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(tokens), sum(w in words for w in tokens), sum(words.values()))
+        assert r["score"] == pytest.approx(score(asked[r["doc_id"]]), rel=1e-5)
+        base = sum(np.log10((words[w] + 0.1) / (sum(words.values()) + 0.1 * (len(words) + 1))) for w in tokens)
+        assert r["base_score"] == pytest.approx(base, rel=1e-9)
+
+
+def test_katz_without_texts(spark):
+    none = spark.createDataFrame([], "doc_id long, text string")
+    assert katz.score_texts(none, none).count() == 0
+    assert katz.score_texts(spark.createDataFrame([(1, "a b")], "doc_id long, text string"), none).first()["n_known"] == 0
 
 
 @pytest.mark.parametrize("size", [0, 1, 2, 7, 3000])
 def test_keys_are_found_by_prefix(size):
     rnd, ends = np.random.default_rng(size), np.array([-2**63, 2**63 - 1, 0, 1, -1])
     keys = np.unique(np.r_[ends, rnd.integers(-2**63, 2**63 - 1, size)])[:size]
-    known, value, _, first = katz._indexed(katz.pa.table({"key": rnd.permutation(keys), "value": np.zeros(size), "times": np.zeros(size, int)}))
+    known, value, _, first = katz._indexed(rnd.permutation(keys), np.zeros(size), np.zeros(size, int))
     asked = np.r_[keys, ends, rnd.integers(-2**63, 2**63 - 1, 500)]
     at, hit = katz._find(asked, known, first)
     assert (hit == np.isin(asked, keys)).all() and (known[at[hit]] == asked[hit]).all() and len(value) == size
