@@ -164,20 +164,23 @@ class Codec:
         return [np.array(next(found).ids if len(x) <= PIECE else encode_tree(self.tokenizer, x), "<u4").tobytes()
                 for x in texts]
 
-    def _words(self, text: str) -> list[bytes]:
+    def _words(self, text: str, piece: int) -> list[bytes]:
         """The words of a text; those of a long one come from its parts."""
-        if len(text) <= PIECE:
+        if len(text) <= piece:
             return text.encode().split()
         words = WordTokens()
-        order = encode_tree(words, text)
+        order = encode_tree(words, text, piece)
         known = [w.encode() for w in words.numbers]
         return [known[i] for i in order.tolist()]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers."""
+    def encode(self, texts: list[str], piece: int = PIECE) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers.
+
+        Texts of separate words are cut into parts over ``piece`` characters.
+        """
         if not self.drops_space:
             return self._encode_all(texts)
-        split = [self._words(x) for x in texts]
+        split = [self._words(x, piece) for x in texts]
         new = list(set().union(*split).difference(self.words))
         if len(self.words) + len(new) > MEMORY:
             self.words.clear()

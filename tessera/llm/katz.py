@@ -51,6 +51,15 @@ def tokens(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return found, mix(before * np.uint64(0x9E3779B97F4A7C15) + found), rows
 
 
+# Numbers that only tasks read travel as bytes, which Spark passes on as they are.
+PACKED = {"firsts": "<i8", "first_runs": "<i4", "seconds": "<i8", "second_at": "<i4", "block_times": "<i4", "times": "<i8",
+          "docs": "<i8", "doc_at": "<i4", "keys": "<i8", "names": "<i8", "places": "<i4", "n_tokens": "<i8", "sums": "<f8"}
+
+
+def _packed(name: str, values: list[np.ndarray]) -> pa.Array:
+    return pa.array([v.astype(PACKED[name], copy=False).tobytes() for v in values], pa.binary())
+
+
 def _coded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     distinct, place = np.unique(values, return_inverse=True)
     return distinct.view(np.int64), place.astype(np.int32)
@@ -80,9 +89,8 @@ def _count(buckets: int):
                 for part in np.split(order, np.flatnonzero(np.diff(bucket[order])) + 1):
                     a, a_runs = np.unique(first[part], return_counts=True)
                     b, b_at = _coded(second[part])
-                    yield pa.RecordBatch.from_pydict({"bucket": bucket[part[:1]], "first": [a.view(np.int64)],
-                                                      "first_runs": [a_runs.astype(np.int32)],
-                                                      "second": [b], "second_at": [b_at], "times": [times[part]]})
+                    row = {"firsts": a, "first_runs": a_runs, "seconds": b, "second_at": b_at, "block_times": times[part]}
+                    yield pa.RecordBatch.from_pydict({"bucket": bucket[part[:1]], **{n: _packed(n, [x]) for n, x in row.items()}})
 
     return count
 
@@ -92,8 +100,9 @@ def _level(times: np.ndarray) -> np.ndarray:
     return np.floor(np.log2(times) * 16).astype(np.int64)
 
 
-COUNTS = ("bucket long, words array<long>, word_times array<long>, first array<long>, first_runs array<int>, "
-          "second array<long>, second_at array<int>, times array<long>, small array<long>, levels array<long>")
+BLOCK_COUNTS = "bucket long, firsts binary, first_runs binary, seconds binary, second_at binary, block_times binary"
+COUNTS = ("bucket long, words array<long>, word_times array<long>, first array<long>, second array<long>, "
+          "small array<long>, levels array<long>, first_runs binary, second_at binary, times binary")
 
 
 def _add_up(table: pa.Table) -> pa.Table:
@@ -101,7 +110,7 @@ def _add_up(table: pa.Table) -> pa.Table:
 
     ``small`` is how many words and how many pairs have each small count, ``levels`` how many of both each level of counts.
     """
-    parts = [[np.array(row[c]) for c in ("first", "first_runs", "second", "second_at", "times")]
+    parts = [[row[c] for c in ("firsts", "first_runs", "seconds", "second_at", "block_times")]
              for batch in table.to_batches() for row in _rows(batch)]
     first = np.concatenate([np.repeat(a, n) for a, n, _, _, _ in parts]).view(np.uint64)
     second = np.concatenate([b[i] for _, _, b, i, _ in parts]).view(np.uint64)
@@ -114,15 +123,17 @@ def _add_up(table: pa.Table) -> pa.Table:
     small = [np.bincount(np.minimum(t, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2] for t in (times[:word], times[word:])]
     a, a_runs = np.unique(first[word:], return_counts=True)
     b, b_at = _coded(second[word:])
-    row = {"words": second[:word].view(np.int64), "word_times": times[:word], "first": a.view(np.int64), "first_runs": a_runs.astype(np.int32),
-           "second": b, "second_at": b_at, "times": times[word:], "small": np.concatenate(small), "levels": np.bincount(_level(times))}
-    return pa.table({"bucket": table["bucket"][:1], **{name: [value] for name, value in row.items()}})
+    row = {"words": second[:word].view(np.int64), "word_times": times[:word], "first": a.view(np.int64), "second": b,
+           "small": np.concatenate(small), "levels": np.bincount(_level(times))}
+    rest = {"first_runs": a_runs, "second_at": b_at, "times": times[word:]}
+    return pa.table({"bucket": table["bucket"][:1], **{name: [value] for name, value in row.items()},
+                     **{name: _packed(name, [value]) for name, value in rest.items()}})
 
 
 def _rows(batch: pa.RecordBatch) -> Iterator[dict[str, np.ndarray]]:
     for i in range(len(batch)):
-        yield {name: column[i].values.to_numpy() for name, column in zip(batch.schema.names, batch.columns)
-               if pa.types.is_list(column.type)}
+        yield {name: np.frombuffer(column[i].as_buffer(), PACKED[name]) if name in PACKED else column[i].values.to_numpy()
+               for name, column in zip(batch.schema.names, batch.columns) if name in PACKED or pa.types.is_list(column.type)}
 
 
 def good_turing(with_count: dict[int, int]) -> list[float]:
@@ -201,8 +212,7 @@ class Model:
         self.frequent = _indexed(*(top[i].to_numpy() for i in range(3)))
 
     def _train(self, texts: DataFrame, buckets: int, scratch: str, folder: str) -> DataFrame:
-        counted = (texts.select("text").mapInArrow(_count(buckets), "bucket long, first array<long>, first_runs array<int>, "
-                                                   "second array<long>, second_at array<int>, times array<int>")
+        counted = (texts.select("text").mapInArrow(_count(buckets), BLOCK_COUNTS)
                    .groupBy("bucket").applyInArrow(_add_up, COUNTS))
         counts = tables.store(counted, "counts", scratch)
 
@@ -277,7 +287,7 @@ def _look_up(keys: np.ndarray, rows: np.ndarray, count: int, table: tuple) -> tu
     return np.stack(sums, 1), hit
 
 
-OPEN = "bucket long, block long, docs array<long>, doc_at array<int>, keys array<long>, n_tokens array<long>, sums array<double>"
+OPEN = "bucket long, block long, docs binary, doc_at binary, keys binary, n_tokens binary, sums binary"
 
 
 SUMS = ("value", "known", "logs", "n", "copies")
@@ -305,13 +315,13 @@ def _ask(shared, buckets: int):
                     parts.append((int(bucket[part[0]]), docs, at.astype(np.int32), keys[part], none, none.astype(float)))
                 for part in parts:
                     yield pa.RecordBatch.from_pydict(
-                        {"block": [block], **{n: [x] for n, x in zip(("bucket", "docs", "doc_at", "keys", "n_tokens", "sums"), part)}}
-                    ).select(["bucket", "block", "docs", "doc_at", "keys", "n_tokens", "sums"])
+                        {"bucket": [part[0]], "block": [block],
+                         **{n: _packed(n, [x]) for n, x in zip(("docs", "doc_at", "keys", "n_tokens", "sums"), part[1:])}})
 
     return ask
 
 
-ANSWERS = "block long, names array<long>, n_tokens array<long>, docs array<int>, sums array<double>"
+ANSWERS = "block long, names binary, n_tokens binary, places binary, sums binary"
 
 
 def _answer(asked: pa.Table, files: pa.Table) -> pa.Table:
@@ -320,7 +330,7 @@ def _answer(asked: pa.Table, files: pa.Table) -> pa.Table:
     if len(files):
         with open_file(files["uri"][0].as_py()) as file:
             table = _indexed(*(c.to_numpy() for c in pq.read_table(file).columns))
-    found = {name: [] for name in ("names", "n_tokens", "docs", "sums")}
+    found = {name: [] for name in ("names", "n_tokens", "places", "sums")}
     for row in (r for batch in asked.to_batches() for r in _rows(batch)):
         if len(row["sums"]):
             names, docs, sums = row["docs"], np.arange(len(row["docs"])), row["sums"].reshape(-1, 3)
@@ -328,10 +338,9 @@ def _answer(asked: pa.Table, files: pa.Table) -> pa.Table:
             sums, _ = _look_up(row["keys"], row["doc_at"], len(row["docs"]), table)
             some = sums.any(axis=1)
             names, docs, sums = row["docs"][:0], row["docs"][some], sums[some]
-        for name, values in zip(found, (names, row["n_tokens"], docs.astype(np.int32), sums.T.ravel())):
+        for name, values in zip(found, (names, row["n_tokens"], docs, sums.T.ravel())):
             found[name].append(values)
-    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.float64())
-    return pa.table({"block": asked["block"], **{n: pa.array(v, pa.list_(k)) for (n, v), k in zip(found.items(), kinds)}})
+    return pa.table({"block": asked["block"], **{name: _packed(name, values) for name, values in found.items()}})
 
 
 def _of_block(answers: pa.Table) -> pa.Table:
@@ -340,7 +349,7 @@ def _of_block(answers: pa.Table) -> pa.Table:
     own = next(r for r in rows if len(r["names"]))
     sums = np.zeros((3, len(own["names"])))
     for row in rows:
-        sums[:, row["docs"]] += row["sums"].reshape(3, -1)
+        sums[:, row["places"]] += row["sums"].reshape(3, -1)
     return pa.table({"doc": own["names"], **dict(zip(SUMS, (*sums, own["n_tokens"].astype(float), np.ones(len(own["names"])))))})
 
 

@@ -12,6 +12,7 @@ can be read in any order.
 from __future__ import annotations
 
 import struct
+import sys
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -77,7 +78,7 @@ def _writer(folder: str, tokenizer: str, end: int):
             for batch in batches:
                 keys, text = batch.column(0), batch.column(1)
                 for lo, hi in blocks(text, BLOCK_BYTES):
-                    ids = own.encode([t or "" for t in text[lo:hi].to_pylist()])
+                    ids = own.encode([t or "" for t in text[lo:hi].to_pylist()], sys.maxsize)
                     rows = np.zeros(len(ids), INDEX)
                     for i, (key, x) in enumerate(zip(keys[lo:hi].to_pylist(), ids)):
                         whole = np.append(np.frombuffer(x, "<u4"), end).astype(kind)
