@@ -36,10 +36,10 @@ END = np.uint64(1)
 DISCOUNTED = 5
 # Keys that are sent to all tasks, at most.
 FREQUENT = 1_000_000
-BUCKET_BYTES = 16 << 20
+BUCKET_BYTES = 10 << 20
 BLOCK_BYTES = 8 << 20
 # Counting takes more memory for each byte of text than scoring does.
-COUNT_BYTES = 6 << 20
+COUNT_BYTES = 3 << 20
 
 
 def tokens(text: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -115,6 +115,7 @@ def _add_up(table: pa.Table) -> pa.Table:
     first = np.concatenate([np.repeat(a, n) for a, n, _, _, _ in parts]).view(np.uint64)
     second = np.concatenate([b[i] for _, _, b, i, _ in parts]).view(np.uint64)
     times = np.concatenate([n for *_, n in parts]).astype(np.int64)
+    del parts
     order = np.lexsort((second, first))
     first, second = first[order], second[order]
     new = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
