@@ -451,24 +451,26 @@ def slope_one_ratings(spark: SparkSession, base: str) -> DataFrame:
     return rec.slope_one(train, test)
 
 
-def user_top_n_recommendations(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
-    """Per user, the n unrated films with the largest baseline estimate.
+def top_unrated(r: DataFrame, model, n: int = 10) -> DataFrame:
+    """Per user, the n unrated films with the largest baseline estimate, rounded to 9 places; ties go by title.
 
     For one user the estimate is mu + b_u + b_i, so the order over films is
     the order of b_i.  Films are numbered once by b_i (descending); a user
-    with d rated films finds its answer among the first d + n of them, with
-    a margin for rounding ties.  The candidate rows therefore number
-    |R| + (n + margin) * users rather than users * films, and no pair
-    outside a user's reach is formed.
+    with d rated films finds its answer among the first d + n of them and
+    those behind that rounding may lift to the same estimate.  The candidate
+    rows therefore number little more than |R| + n * users rather than
+    users * films.
     """
-    r = cut_lineage(ratings(spark, base))
-    model = rec.fit_baselines(r)
-    margin = n
     items = model.items.withColumn("_key", -F.col("b_i"))
     bucket = quantile_bucket(items, "_key", 64)
-    ranked = global_positions(items, [F.col("_key"), F.col(ITEM)], bucket, "_pos").select(ITEM, "b_i", "_pos")
-    deg = r.groupBy(USER).agg(F.count(F.lit(1)).alias("_d"))
-    reach = deg.select(USER, F.explode(F.sequence(F.lit(0), F.col("_d") + F.lit(n + margin - 1))).alias("_pos"))
+    ranked = cut_lineage(global_positions(items, [F.col("_key"), F.col(ITEM)], bucket, "_pos").select(ITEM, "b_i", "_pos"))
+    # Equal rounded estimates come from b_i at most 1e-9 apart, so from the same cell or the two below it.
+    cell = F.floor(F.col("b_i") * 1e9)
+    cells = ranked.groupBy(cell.alias("_cell")).agg(F.min("b_i").alias("_low"), F.max("_pos").alias("_last"))
+    behind = ranked.select("_pos", "b_i", F.explode(F.array(cell, cell - 1, cell - 2)).alias("_cell")).join(cells, "_cell")
+    ends = behind.groupBy("_pos").agg(F.max(F.when(F.col("_low") < F.col("b_i"), F.col("_last")).otherwise(F.col("_pos"))).alias("_end"))
+    deg = r.groupBy(USER).agg((F.count(F.lit(1)) + n - 1).alias("_pos")).join(ends, "_pos", "left")
+    reach = deg.select(USER, F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("_end", "_pos"))).alias("_pos"))
     cand = (reach.join(ranked, "_pos")
             .join(r.select(USER, ITEM), [USER, ITEM], "left_anti")
             .join(model.users, USER)
@@ -478,6 +480,12 @@ def user_top_n_recommendations(spark: SparkSession, base: str, n: int = 10) -> D
             .select(USER, F.col("rank").cast("int"), ITEM, "est"))
 
 
+def user_top_n_recommendations(spark: SparkSession, base: str) -> DataFrame:
+    """For every user, the ten unrated films with the highest baseline estimate."""
+    r = cut_lineage(ratings(spark, base))
+    return top_unrated(r, rec.fit_baselines(r))
+
+
 def ratings_normalize(spark: SparkSession, base: str) -> DataFrame:
     """Dense film ids by first appearance; writes the headed table, triples and name tables."""
     raw = read_table(spark, base, "movie_ratings")
