@@ -2,6 +2,7 @@ from collections import Counter
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,23 +79,39 @@ def test_softmax_beats_majority(spark, mid_dir):
     assert acc > majority
 
 
-def test_approx_neighbors_recall(spark):
+def _recall(vectors, found, queries=200):
+    """Share of the exact ten neighbours of evenly spaced songs that ``found`` has; each song must have ten."""
+    names = np.array([r["song_id"] for r in vectors])
+    x = np.array([r["vector"] for r in vectors], float)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    got = found.groupby("query_song_id")["song_id"].agg(set)
+    assert len(got) == len(names) and (got.map(len) == 10).all()
+    shares = []
+    for i in range(0, len(names), max(1, len(names) // queries)):
+        near = x @ x[i]
+        near[i] = -np.inf
+        shares.append(len(got[names[i]] & set(names[np.argsort(-near)[:10]])) / 10)
+    return np.mean(shares)
+
+
+# Made-up vectors standing in for song embeddings: in clusters, and without any structure.
+@pytest.mark.parametrize("n, spread", [(1200, 0.3), (20_000, 0.3), (6_000, 100.0)])
+def test_approx_neighbors_recall(spark, n, spread):
     rng = np.random.default_rng(3)
-    # made-up clustered vectors standing in for song embeddings
-    centers = rng.normal(size=(40, 24))
-    x = np.repeat(centers, 30, axis=0) + 0.3 * rng.normal(size=(1200, 24))
-    rows = [(f"s{i:05d}", [float(v) for v in row]) for i, row in enumerate(x)]
-    vectors = spark.createDataFrame(rows, "song_id string, vector array<double>")
-    got = {}
-    for r in songs.approx_neighbors(vectors).collect():
-        got.setdefault(r["query_song_id"], set()).add(r["song_id"])
-    u = x / np.linalg.norm(x, axis=1, keepdims=True)
-    sims = u @ u.T
-    np.fill_diagonal(sims, -np.inf)
-    recall = []
-    for i in range(len(x)):
-        exact = {f"s{j:05d}" for j in np.argsort(-sims[i])[:10]}
-        found = got.get(f"s{i:05d}", set())
-        assert len(found) == 10
-        recall.append(len(exact & found) / 10)
-    assert np.mean(recall) >= 0.9
+    x = np.repeat(rng.normal(size=(n // 30 + 1, 24)), 30, axis=0)[:n] + spread * rng.normal(size=(n, 24))
+    vectors = spark.createDataFrame(pd.DataFrame({"song_id": [f"s{i:06d}" for i in range(n)], "vector": list(x)}))
+    assert _recall(vectors.collect(), songs.approx_neighbors(vectors).toPandas()) >= 0.9
+
+
+def test_approx_neighbors_of_trained_vectors(spark, mid_dir):
+    vectors = songs.song_vectors(spark, mid_dir)
+    found = songs.approx_neighbors(vectors, group_rows=100).toPandas()
+    assert _recall(vectors.collect(), found) >= 0.9
+
+
+def test_approx_neighbors_of_few_and_equal_vectors(spark):
+    rows = [(f"s{i}", [1.0, 0.0]) for i in range(3)]
+    found = songs.approx_neighbors(spark.createDataFrame(rows, "song_id string, vector array<double>")).collect()
+    assert [(r["query_song_id"], r["rank"], r["song_id"]) for r in sorted(found)] == [
+        ("s0", 1, "s1"), ("s0", 2, "s2"), ("s1", 1, "s0"), ("s1", 2, "s2"), ("s2", 1, "s0"), ("s2", 2, "s1")]
+    assert songs.approx_neighbors(spark.createDataFrame([], "song_id string, vector array<double>")).count() == 0
