@@ -13,6 +13,9 @@ import hashlib
 import os
 import re
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,6 +86,17 @@ def _file_system(spark: SparkSession, path: str):
     return where.getFileSystem(spark._jsc.hadoopConfiguration()), where
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder in shared storage that goes, with what was written to it, when the block ends."""
+    folder = f"{checkpoint_root(spark)}/tessera/{job}-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        system, where = _file_system(spark, folder)
+        system.delete(where, True)
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path``, in any file system that Spark reads, is a folder."""
     system, where = _file_system(spark, path)
@@ -113,7 +127,7 @@ def data_version(spark: SparkSession, base: str) -> str:
 
 
 # Raised when fits come to mean something else, so that no job goes on from what older code saved.
-FIT_VERSION = 2
+FIT_VERSION = 3
 
 
 def fit_path(spark: SparkSession, job: str, base: str, **settings) -> str:
