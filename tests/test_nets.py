@@ -1,10 +1,10 @@
-"""The table-based error function against the exact one, and the encoder's masking."""
+"""The table-based error function against the exact one, the encoder's masking, and scoring in groups."""
 
 import math
 
 import numpy as np
 
-from tessera.operators import nets
+from tessera.operators import nets, training
 
 
 def test_erf_matches_the_exact_function():
@@ -21,3 +21,14 @@ def test_encoder_ignores_masked_positions():
     _, changed = encoder.encode(params, np.array([[1, 4, 6, 0, 0]]), mask, segments)
     assert np.allclose(pooled, other)
     assert not np.allclose(pooled, changed)
+
+
+def test_rows_are_scored_in_small_groups(spark):
+    class GroupSize:
+        def logits(self, params, batch):
+            return np.full((len(batch["x"]), 1), len(batch["x"]))
+
+    rows = spark.range(3000).selectExpr("id", "array(double(id)) AS x").coalesce(1)
+    found = training.predict(GroupSize(), rows, {"x": "x"}, {}, ["id"]).collect()
+    assert sorted(r["id"] for r in found) == list(range(3000))
+    assert max(r["logits"][0] for r in found) <= training.SCORE_ROWS
