@@ -28,7 +28,7 @@ QUALIFY row_number() OVER (PARTITION BY user_id, movie ORDER BY rated_at DESC NU
 
 def click_stream_app_rates(spark: SparkSession, base: str) -> DataFrame:
     """Per-app clicks, conversions and rate after streaming the whole click log."""
-    return run_app_rates_stream(spark, base, job_path(spark, "click_stream_app_rates", base.rstrip("/")))
+    return run_app_rates_stream(spark, base, job_path(spark, "click_stream_app_rates", base.rstrip("/"), "streaming aggregate"))
 
 
 def rating_stream_upsert(spark: SparkSession, base: str) -> DataFrame:

@@ -1,27 +1,25 @@
 """Per-app conversion rates kept current while the click log streams in.
 
-The click log is read as a file stream.  A keyed state per click_id holds
-the click's current record (largest log_time, then the remaining columns,
-nulls lowest); when a later record arrives, the state emits a change that
-removes the old record's contribution and adds the new one, and a
-retransmitted copy emits nothing.  No watermark is set, so late records are
-never dropped.
-
-Each micro-batch's changes are joined to the static ad catalog, summed per
-app and merged into the rates table.  The table is written as one version
-per batch id, derived from the previous version, so a batch replayed after
-a restart rewrites the same version instead of counting twice.
+The click log is read as a file stream.  The stream's keyed state is Spark's
+own streaming aggregate: per click_id the click's current record (largest
+log_time, then the remaining columns, nulls lowest).  No watermark is set, so
+late records are never dropped.
+
+Each micro-batch stores the current records of its clicks.  What a click
+counted before is its record in the last batch that had it; this is taken off
+and the new record added, so a retransmitted copy changes nothing.  The
+changes are joined to the static ad catalog, summed per app and merged into
+the rates table.  Both tables hold one version per batch id, derived from
+earlier ones, so a batch replayed after a restart rewrites the same version
+instead of counting twice.
 """
 
 from __future__ import annotations
 
 import os
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tessera.operators.joins import broadcast_if_small
 from tessera.session import table_exists
@@ -31,66 +29,24 @@ from tessera.sources.tables import read_stream, read_table
 ORDER = ["log_time", "click_time", "creative_id", "user_id", "position_id", "connection_type",
          "telecom_operator", "label", "conversion_time"]
 
-STATE_SCHEMA = T.StructType([T.StructField(c, T.LongType()) for c in ORDER]
-                            + [T.StructField("nulls", T.StringType())])
-CHANGE_SCHEMA = T.StructType([
-    T.StructField("click_id", T.LongType()),
-    T.StructField("creative_id", T.LongType()),
-    T.StructField("d_clicks", T.LongType()),
-    T.StructField("d_conversions", T.LongType()),
-])
-
-
-def _as_key(values: list) -> tuple:
-    """Comparison key with nulls lowest."""
-    return tuple((0, 0) if v is None else (1, v) for v in values)
-
-
-def _records(pdf: pd.DataFrame) -> list[list]:
-    out = []
-    for row in pdf[ORDER].itertuples(index=False):
-        rec = []
-        for v in row:
-            if v is None or (not isinstance(v, str) and pd.isna(v)):
-                rec.append(None)
-            elif isinstance(v, pd.Timestamp):
-                rec.append(int(v.value))
-            else:
-                rec.append(int(v))
-        out.append(rec)
-    return out
-
-
-def _track_click(key, frames, state):
-    """Keep the click's greatest record; emit contribution changes when it changes."""
-    click_id = int(key[0])
-    old = None
-    if state.exists:
-        stored = state.get
-        nulls = stored[-1]
-        old = [None if nulls[i] == "1" else stored[i] for i in range(len(ORDER))]
-    best = old
-    for pdf in frames:
-        for rec in _records(pdf):
-            if best is None or _as_key(rec) > _as_key(best):
-                best = rec
-    if best is None or best == old:
-        return
-    state.update(tuple(0 if v is None else v for v in best) + ("".join("1" if v is None else "0" for v in best),))
-    label_i, creative_i = ORDER.index("label"), ORDER.index("creative_id")
-    rows = []
-    if old is not None and old[label_i] is not None:
-        rows.append((click_id, old[creative_i], -1, -int(old[label_i] == 1)))
-    if best[label_i] is not None:
-        rows.append((click_id, best[creative_i], 1, int(best[label_i] == 1)))
-    if rows:
-        yield pd.DataFrame(rows, columns=[f.name for f in CHANGE_SCHEMA.fields])
-
-
-def click_changes(clicks: DataFrame) -> DataFrame:
-    """The stream of per-click contribution changes."""
-    return clicks.groupBy("click_id").applyInPandasWithState(
-        _track_click, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+
+def current_clicks(clicks: DataFrame) -> DataFrame:
+    """Streaming aggregate: the creative and label of each click's greatest record."""
+    return (clicks.groupBy("click_id").agg(F.max(F.struct(*ORDER)).alias("_best"))
+            .select("click_id", "_best.creative_id", "_best.label"))
+
+
+def _changes(spark: SparkSession, table: str, batch_id: int) -> DataFrame:
+    """What the batch's clicks add to the counts of their creatives, and what their earlier records take off."""
+    stored = spark.read.parquet(table)
+    new = stored.filter(F.col("batch") == batch_id)
+    old = (stored.filter(F.col("batch") < batch_id)
+           .join(new.select(F.col("click_id").alias("_id")), F.col("click_id").eqNullSafe(F.col("_id")), "left_semi")
+           .groupBy("click_id").agg(F.max_by(F.struct("creative_id", "label"), "batch").alias("_last")).select("_last.*"))
+    signed = new.select("creative_id", "label", F.lit(1).alias("sign")).unionByName(old.withColumn("sign", F.lit(-1)))
+    return (signed.filter(F.col("label").isNotNull())
+            .select("creative_id", F.col("sign").alias("d_clicks"),
+                    (F.col("sign") * (F.col("label") == 1).cast("int")).alias("d_conversions")))
 
 
 def _latest_version(spark: SparkSession, table: str, before: int | None = None):
@@ -105,9 +61,14 @@ def _latest_version(spark: SparkSession, table: str, before: int | None = None):
     return versions.filter(F.col("batch") == last).drop("batch")
 
 
-def _merge_rates(catalog: DataFrame, table: str):
-    def merge(changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
+def _merge_rates(catalog: DataFrame, table: str, stored: str):
+    def merge(current: DataFrame, batch_id: int) -> None:
+        spark = current.sparkSession
+        (current.withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(stored))
+        if not table_exists(spark, stored):
+            return
+        changes = _changes(spark, stored, batch_id)
         per_app = (changes.join(broadcast_if_small(catalog.select("creative_id", "app_id")), "creative_id")
                    .groupBy("app_id").agg(F.sum("d_clicks").alias("dc"), F.sum("d_conversions").alias("dv")))
         prev = _latest_version(spark, table, before=batch_id)
@@ -128,9 +89,9 @@ def run_app_rates_stream(spark: SparkSession, base: str, out: str, max_files_per
     clicks = read_stream(spark, base, "ad_clicks", max_files_per_trigger)
     catalog = read_table(spark, base, "ad_catalog")
     table = os.path.join(out, "rates")
-    query = (click_changes(clicks).writeStream
+    query = (current_clicks(clicks).writeStream.outputMode("update")
              .option("checkpointLocation", os.path.join(out, "checkpoint"))
-             .foreachBatch(_merge_rates(catalog, table))
+             .foreachBatch(_merge_rates(catalog, table, os.path.join(out, "clicks")))
              .trigger(availableNow=True).start())
     query.awaitTermination()
     current = _latest_version(spark, table)

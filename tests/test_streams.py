@@ -69,3 +69,10 @@ def test_streams_over_several_batches(spark, small_dir, tmp_path):
     assert_same(rates, conversion.APP_CONVERSION_RATES_SQL, small_dir)
     table = run_rating_upserts(spark, dest, str(tmp_path / "ratings"), max_files_per_trigger=1)
     assert_same(table, RATING_UPSERT_SQL, small_dir)
+
+
+def test_click_state_is_kept_without_a_call_per_click(spark, small_dir):
+    from tessera.sources.tables import read_table
+    from tessera.streaming.clicks import current_clicks
+    plan = current_clicks(read_table(spark, small_dir, "ad_clicks"))._jdf.queryExecution().toString()
+    assert "Aggregate" in plan and "Pandas" not in plan
