@@ -1,4 +1,5 @@
-from collections import Counter
+import time
+from collections import Counter, defaultdict
 
 import duckdb
 import numpy as np
@@ -6,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions.numeric import unit
 from tessera.plans import dense, songs
 from tests.oracle import assert_same, duck_rows
 
@@ -109,6 +111,30 @@ def test_approx_neighbors_of_trained_vectors(spark, mid_dir):
     assert _recall(vectors.collect(), found) >= 0.9
 
 
+def test_frequent_songs_lie_next_to_songs_of_their_playlists(spark, mid_dir):
+    held, counts = defaultdict(set), Counter()
+    for r in songs.shuffle_sequences(songs.playlist_parse(spark, mid_dir)).collect():
+        for s in r["songs"]:
+            held[s].add(r["playlist_id"])
+            counts[s] += 1
+    rows = songs.song_embedding_training(spark, mid_dir).collect()
+    assert {r["song_id"] for r in rows} == {s for s, n in counts.items() if n >= 3}
+    x = np.array([r["vector"] for r in rows])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    near = x @ x.T
+    np.fill_diagonal(near, -2)
+    nearest = near.argmax(axis=1)
+    assert np.mean([bool(held[r["song_id"]] & held[rows[j]["song_id"]]) for r, j in zip(rows, nearest) if counts[r["song_id"]] >= 50]) >= 0.8
+
+
+def test_unit_vectors_take_time_in_proportion_to_their_length(spark):
+    row = spark.range(1).select(F.array_repeat(F.lit(2.0), 40_000).alias("v")).select(unit(F.col("v")).alias("u"))
+    start = time.monotonic()
+    found = row.first()["u"]
+    assert found == pytest.approx([1 / 200] * 40_000) and time.monotonic() - start < 20
+    assert spark.sql("SELECT array(0f, 0f) AS v").select(unit(F.col("v"))).first()[0] == [0.0, 0.0]
+
+
 def test_approx_neighbors_of_few_and_equal_vectors(spark):
     rows = [(f"s{i}", [1.0, 0.0]) for i in range(3)]
     found = songs.approx_neighbors(spark.createDataFrame(rows, "song_id string, vector array<double>")).collect()
