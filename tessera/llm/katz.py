@@ -110,22 +110,30 @@ def _add_up(table: pa.Table) -> pa.Table:
 
     ``small`` is how many words and how many pairs have each small count, ``levels`` how many of both each level of counts.
     """
-    parts = [[row[c] for c in ("firsts", "first_runs", "seconds", "second_at", "block_times")]
-             for batch in table.to_batches() for row in _rows(batch)]
-    first = np.concatenate([np.repeat(a, n) for a, n, _, _, _ in parts]).view(np.uint64)
-    second = np.concatenate([b[i] for _, _, b, i, _ in parts]).view(np.uint64)
-    times = np.concatenate([n for *_, n in parts]).astype(np.int64)
+    parts = [row for batch in table.to_batches() for row in _rows(batch)]
+    firsts, seconds = (np.unique(np.concatenate([row[name] for row in parts]).view(np.uint64)) for name in ("firsts", "seconds"))
+    # A pair is the places of its words among the bucket's, in one number.
+    ends = np.cumsum([0, *(len(row["block_times"]) for row in parts)])
+    pairs, times = np.empty(ends[-1], np.int64), np.empty(ends[-1], np.int32)
+    for row, start, end in zip(parts, ends, ends[1:]):
+        pairs[start:end] = np.repeat(np.searchsorted(firsts, row["firsts"].view(np.uint64)) << 32, row["first_runs"])
+        pairs[start:end] |= np.searchsorted(seconds, row["seconds"].view(np.uint64))[row["second_at"]]
+        times[start:end] = row["block_times"]
     del parts
-    order = np.lexsort((second, first))
-    first, second = first[order], second[order]
-    new = np.flatnonzero(np.r_[True, (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
-    first, second, times = first[new], second[new], np.add.reduceat(times[order], new)
-    word = int(np.searchsorted(first, 1))  # a word is a pair after 0
+    order = np.argsort(pairs)
+    pairs, times = pairs[order], times[order]
+    del order
+    new = np.flatnonzero(np.diff(pairs, prepend=-1))
+    pairs, times = pairs[new], np.add.reduceat(times, new, dtype=np.int64)
+    word = int(np.searchsorted(pairs, np.searchsorted(firsts, np.uint64(1)) << 32))  # a word is a pair after 0
     small = [np.bincount(np.minimum(t, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1:DISCOUNTED + 2] for t in (times[:word], times[word:])]
-    a, a_runs = np.unique(first[word:], return_counts=True)
-    b, b_at = _coded(second[word:])
-    row = {"words": second[:word].view(np.int64), "word_times": times[:word], "first": a.view(np.int64), "second": b,
-           "small": np.concatenate(small), "levels": np.bincount(_level(times))}
+    first, second = pairs[word:] >> 32, pairs & 0xFFFFFFFF
+    a_runs = np.bincount(first, minlength=len(firsts))
+    used = np.bincount(second[word:], minlength=len(seconds)) > 0
+    b_at = (np.cumsum(used) - 1)[second[word:]]
+    row = {"words": seconds[second[:word]].view(np.int64), "word_times": times[:word], "first": firsts[a_runs > 0].view(np.int64),
+           "second": seconds[used].view(np.int64), "small": np.concatenate(small), "levels": np.bincount(_level(times))}
+    a_runs = a_runs[a_runs > 0]
     rest = {"first_runs": a_runs, "second_at": b_at, "times": times[word:]}
     return pa.table({"bucket": table["bucket"][:1], **{name: [value] for name, value in row.items()},
                      **{name: _packed(name, [value]) for name, value in rest.items()}})

@@ -6,9 +6,11 @@ import hashlib
 import io
 import random
 import re
+import tracemalloc
 import zipfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import (
@@ -194,6 +196,19 @@ def test_long_texts_in_a_language_without_labels_are_rejected(spark):
     assert sum(found[i] for i, _, k in rows if k != "cc") <= 6
 
 
+def test_adding_up_counts_takes_little_memory():
+    """Made-up words: 20 blocks of texts, whose counts all go to one bucket."""
+    draw = np.random.default_rng(1)
+    texts = [pa.array([" ".join(map(str, draw.zipf(1.3, 20_000) % 50_000))]) for _ in range(20)]
+    rows = pa.Table.from_batches([row for text in texts for row in katz._count(1)([pa.record_batch([text], ["text"])])])
+    size = sum(len(value.as_py()) for value in rows["block_times"]) // 4
+    tracemalloc.start()
+    katz._add_up(rows)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 48 * size  # bytes for each count of a block
+
+
 def plain_katz(texts):
     """A function from a text to its log10 probability, with the model written out for single words and pairs."""
     sequences = [[*(t or "").translate(LOWER).split(), "</s>"] for t in texts]
